@@ -151,3 +151,10 @@ def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFra
 def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored topic read from its earliest to its last offset, one row per position."""
     return read_stored_topic(spark, topic_table(data_dir, TOPIC))
+
+
+def export_upsert_statements(spark: SparkSession, data_dir: str,
+                             table: str = "revenue_report") -> DataFrame:
+    """One additive upsert statement per (customer_id, entry_date) total."""
+    from parcelflow.sinks.statements import export_upsert_statements as render
+    return render(cdc.customer_daily_totals(_deltas(spark, data_dir)), table)

@@ -1,0 +1,114 @@
+"""A keyed table kept as versioned Parquet folders with a commit log.
+
+Each change produces a complete new version folder ``v=<n>``; the version
+becomes current only when a row ``(version, batch_id)`` is appended to the
+log table ``_log``, which Spark's file commit protocol makes atomic.  A
+batch id already in the log is skipped, so replaying a micro-batch after a
+failure changes nothing, and a crash before the log append leaves the
+previous version current.  Readers always see one whole version.
+
+Only Spark reads and writes are used, so the table lives in any shared file
+system the cluster uses (the folder comes from the caller).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version bigint, batch_id string"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str],
+                 schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.measures = list(measures)
+        self.schema = schema
+
+    # ----- log -----
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
+        except Exception:
+            return None
+
+    def current_version(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def has_batch(self, batch_id: str) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def _publish(self, df: DataFrame, batch_id: str) -> int:
+        version = (self.current_version() or 0) + 1 if self.exists() else 0
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        entry = self.spark.createDataFrame([(version, batch_id)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        return version
+
+    # ----- table -----
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def create(self, initial: DataFrame | None = None) -> None:
+        """Create version 0 (empty, or ``initial``) when the table is absent."""
+        if self.exists():
+            return
+        start = initial if initial is not None else self.spark.createDataFrame([], self.schema)
+        self._publish(start.select(*self._columns()), batch_id="create")
+
+    def _columns(self):
+        types = {f.name: f.dataType for f in self.spark.createDataFrame([], self.schema).schema}
+        return [F.col(c).cast(types[c]).alias(c) for c in (*self.keys, *self.measures)]
+
+    def read(self) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no table at {self.root}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+
+    def add(self, deltas: DataFrame, batch_id: str) -> bool:
+        """Add ``deltas``' measures per key; new keys are inserted.
+
+        A stored null measure stays null.  Returns False when ``batch_id``
+        was applied before.
+        """
+        if self.has_batch(batch_id):
+            return False
+        merged = additive_merge(self.read(), deltas.select(*self._columns()),
+                                self.keys, self.measures)
+        self._publish(merged.select(*self._columns()), batch_id)
+        return True
+
+    def replace(self, rows: DataFrame, batch_id: str) -> bool:
+        """Replace the rows of the given keys (update-mode sinks)."""
+        if self.has_batch(batch_id):
+            return False
+        new = rows.select(*self._columns())
+        kept = self.read().join(new.select(*self.keys), self.keys, "left_anti")
+        self._publish(kept.unionByName(new), batch_id)
+        return True
+
+
+def additive_merge(target: DataFrame, deltas: DataFrame, keys: list[str],
+                   measures: list[str]) -> DataFrame:
+    """Union both sides and sum per key, in one shuffle with partial sums.
+
+    Keys are unique in ``target``.  When the stored value of a measure is
+    null, the merged value stays null.
+    """
+    t = target.withColumn("_stored", F.lit(True))
+    d = deltas.withColumn("_stored", F.lit(False))
+    both = t.unionByName(d)
+    aggs = []
+    for m in measures:
+        stored_null = F.max(F.when(F.col("_stored") & F.col(m).isNull(), 1).otherwise(0)) == 1
+        aggs.append(F.when(stored_null, F.lit(None)).otherwise(F.sum(m)).alias(m))
+    return both.groupBy(*keys).agg(*aggs)

@@ -11,6 +11,8 @@ position once per checkpointed offset range.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelflow.sources.tables import table_path
@@ -54,9 +56,19 @@ def stream_stored_topic(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(path).select(*RECORD_COLUMNS)
+    folder, name = stream_location(path)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    df = reader.parquet(folder).select(*RECORD_COLUMNS)
     return df.dropDuplicates(POSITION) if deduplicate else df
 
 
+def stream_location(path: str) -> tuple[str, str | None]:
+    """A file stream reads folders: a single local file becomes (its folder, its name)."""
+    if "://" not in path and os.path.isfile(path):
+        return os.path.dirname(os.path.abspath(path)), os.path.basename(path)
+    return path, None
+
+
 def topic_table(data_dir: str, name: str = "waybill_changes") -> str:
     return table_path(data_dir, name)
