@@ -9,9 +9,15 @@ from parcelflow.streaming.report import write_batch_text
 
 
 def stream_text_folder(spark: SparkSession, folder: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of existing and newly arriving files; read files are checkpointed."""
+                       max_files_per_trigger: int | None = None,
+                       line_sep: str | None = None) -> DataFrame:
+    """Lines of existing and newly arriving files; read files are checkpointed.
+
+    By default a line ends at \n, \r\n or \r; ``line_sep`` fixes one separator.
+    """
     reader = spark.readStream
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder)
