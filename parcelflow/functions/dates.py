@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 ENTRY_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})?\z"
 
 
+def entry_date_sql(text: str) -> str:
+    """SQL over column ``text``: the ``yyyy-MM-dd`` date of a valid entry time, else null."""
+    shape = ENTRY_DATE_SHAPE.replace("\\", "\\\\")
+    return (f"(CASE WHEN {text} RLIKE '{shape}' "
+            f"AND try_to_date(substr({text}, 1, 10), 'yyyy-MM-dd') IS NOT NULL "
+            f"THEN substr({text}, 1, 10) END)")
+
+
 def entry_date_text(text: Column) -> Column:
     """The ``yyyy-MM-dd`` date of a valid entry time, else null.
 

@@ -6,6 +6,9 @@ expressions: up to seven bytes fit a signed 64-bit integer directly, longer
 values are folded byte by byte in DECIMAL(38,0), which is exact to 38 digits
 and null beyond.  The legacy "raw" encoding reads the UTF-8 bytes of the
 value text itself instead of decoding base64.
+
+The expressions are written as Spark SQL text over column names, so a whole
+decoder is one expression to build, parsed inside the JVM.
 """
 
 from __future__ import annotations
@@ -19,55 +22,57 @@ DECIMAL_TYPE = "decimal(38,6)"
 PADDED_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_padded_base64_sql(value: str) -> str:
+    """SQL: true for non-empty, padded standard base64 text in column ``value``."""
+    return f"(length({value}) > 0 AND {value} RLIKE {_sql_literal(PADDED_BASE64)})"
+
+
 def is_padded_base64(value: Column) -> Column:
-    """True for non-empty, padded standard base64 text."""
     return (F.length(value) > 0) & value.rlike(PADDED_BASE64)
 
 
-def value_bytes(value: Column, encoding: str = "base64") -> Column:
-    """The integer's bytes: base64-decoded, or the raw UTF-8 bytes of the text."""
+def value_bytes_sql(value: str, encoding: str = "base64") -> str:
+    """SQL: the integer's bytes, base64-decoded or the raw UTF-8 bytes of the text."""
     if encoding == "base64":
-        return F.when(is_padded_base64(value), F.unbase64(value))
+        return f"(CASE WHEN {is_padded_base64_sql(value)} THEN unbase64({value}) END)"
     if encoding == "raw":
-        return F.when(F.length(value) > 0, F.encode(value, "UTF-8"))
+        return f"(CASE WHEN length({value}) > 0 THEN encode({value}, 'UTF-8') END)"
     raise ValueError(f"unknown decimal encoding: {encoding!r}")
 
 
-def twos_complement(data: Column) -> Column:
-    """Big-endian two's-complement integer of a binary, as DECIMAL(38,0).
+def twos_complement_sql(data: str) -> str:
+    """SQL: big-endian two's-complement integer of a binary, as DECIMAL(38,0).
 
-    Null for empty or null input and for values beyond 38 digits.
+    Null for empty or null input and for values beyond 38 digits.  Up to 7
+    bytes the unsigned value fits a BIGINT and 2^(8n) is subtracted when the
+    sign bit is set (a power of two, exact as a double).  Longer values are
+    folded from -1 (negative) or 0, so sign-extension bytes stay exact.
     """
-    n = F.octet_length(data)
-    hexed = F.hex(data)
-    negative = F.conv(F.substr(hexed, F.lit(1), F.lit(2)), 16, 10).cast("int") >= 128
-    # Up to 7 bytes: unsigned value, minus 2^(8n) when the sign bit is set.
-    unsigned = F.conv(hexed, 16, 10).cast("bigint")
-    # 2^(8n) for n <= 7 is a power of two, exact as a double.
-    two_pow = F.pow(F.lit(2.0), n * 8).cast("bigint")
-    small = (unsigned - F.when(negative, two_pow).otherwise(F.lit(0).cast("bigint"))
-             ).cast("decimal(38,0)")
-    # Longer: fold the bytes, starting from -1 for negatives so that sign
-    # extension bytes keep small magnitudes exact.
-    start = F.when(negative, F.lit(-1)).otherwise(F.lit(0)).cast("decimal(38,0)")
-    large = F.aggregate(
-        F.sequence(F.lit(0), n - 1),
-        start,
-        lambda acc, i: F.try_add(
-            F.try_multiply(acc, F.lit(256)),
-            F.conv(F.substr(hexed, i * 2 + 1, F.lit(2)), 16, 10).cast("int"),
-        ).cast("decimal(38,0)"),
-    )
-    return F.when(n > 7, large).when(n > 0, small)
-
-
-def scale_decimal(unscaled: Column, scale: Column, dtype: str = DECIMAL_TYPE) -> Column:
-    """unscaled x 10^-scale, rounded half away from zero; null if it does not fit."""
-    text = F.concat(unscaled.cast("string"), F.lit("E"), (-scale).cast("string"))
-    return text.try_cast(dtype)
-
-
-def decode_variable_scale(scale: Column, value: Column, encoding: str = "base64",
+    h = f"hex({data})"
+    n = f"octet_length({data})"
+    negative = f"(CAST(conv(substr({h}, 1, 2), 16, 10) AS INT) >= 128)"
+    small = (f"CAST(CAST(conv({h}, 16, 10) AS BIGINT) - "
+             f"CASE WHEN {negative} THEN CAST(pow(2, {n} * 8) AS BIGINT) ELSE 0L END AS DECIMAL(38,0))")
+    large = (f"aggregate(sequence(0, {n} - 1), "
+             f"CAST(CASE WHEN {negative} THEN -1 ELSE 0 END AS DECIMAL(38,0)), "
+             f"(acc, i) -> CAST(try_add(try_multiply(acc, 256), "
+             f"CAST(conv(substr({h}, i * 2 + 1, 2), 16, 10) AS INT)) AS DECIMAL(38,0)))")
+    return f"(CASE WHEN {n} > 7 THEN {large} WHEN {n} > 0 THEN {small} END)"
+
+
+def decode_variable_scale_sql(scale: str, value: str, encoding: str = "base64",
+                              dtype: str = DECIMAL_TYPE) -> str:
+    """SQL: n x 10^-scale rounded half away from zero; null when unusable or too large."""
+    n = twos_complement_sql(value_bytes_sql(value, encoding))
+    return (f"try_cast(concat(CAST({n} AS STRING), 'E', CAST(-{scale} AS STRING)) "
+            f"AS {dtype})")
+
+
+def decode_variable_scale(scale: str, value: str, encoding: str = "base64",
                           dtype: str = DECIMAL_TYPE) -> Column:
-    """Decode a ``{scale, value}`` pair; null when either part is unusable."""
-    return scale_decimal(twos_complement(value_bytes(value, encoding)), scale, dtype)
+    """Decode the ``{scale, value}`` pair held in the named columns."""
+    return F.expr(decode_variable_scale_sql(scale, value, encoding, dtype))

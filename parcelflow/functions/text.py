@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a field (spaces, tabs, line
-# breaks and other control characters).
-EDGE_CONTROL_CHARS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000 to U+0020, stripped from both ends of a field (spaces,
+# tabs, line breaks and other control characters).
+EDGE_CONTROL_CHARS = "".join(chr(code) for code in range(0x21))
 
 # A 32-bit integer as written in the files: optional sign, ASCII digits only.
 SIGNED_ASCII_DIGITS = r"\A[+-]?[0-9]+\z"
@@ -29,7 +29,7 @@ def field(parts: Column, index: int) -> Column:
 
 def strip_control(text: Column) -> Column:
     """Remove characters U+0000 to U+0020 from both ends (tabs included)."""
-    return F.regexp_replace(text, EDGE_CONTROL_CHARS, "")
+    return F.btrim(text, F.lit(EDGE_CONTROL_CHARS))
 
 
 def strict_int(text: Column) -> Column:

@@ -27,8 +27,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.dates import entry_date_text
-from parcelflow.functions.decimals import DECIMAL_TYPE, decode_variable_scale, is_padded_base64
+from parcelflow.functions.dates import entry_date_sql
+from parcelflow.functions.decimals import (DECIMAL_TYPE, decode_variable_scale,
+                                           decode_variable_scale_sql, is_padded_base64_sql)
+from parcelflow.operators.common import computed_once
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -54,71 +56,66 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``<side>_vat_value``.  Tombstones (null values) are kept with
     ``tombstone`` true and ``parsed`` false.
     """
-    text = F.col("value").cast("string")
-    env = F.from_json(text, ENVELOPE_SCHEMA)
     staged = records.select(
         *POSITION, "timestamp",
         F.col("value").isNull().alias("tombstone"),
-        F.is_valid_utf8(text).alias("_utf8"),
-        env.alias("_env"),
+        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8"),
+        F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA).alias("_env"),
     )
-    parsed = (F.coalesce(F.col("_utf8"), F.lit(False))
-              & F.col("_env.payload").isNotNull()
-              & F.col("_env._corrupt_record").isNull())
-    cols: list[Column] = [F.col(c) for c in (*POSITION, "timestamp", "tombstone")]
-    cols.append(parsed.alias("parsed"))
-    cols.append(F.when(parsed, F.col("_env.payload.op")).alias("op"))
+    parsed = ("(coalesce(_utf8, false) AND _env.payload IS NOT NULL "
+              "AND _env._corrupt_record IS NULL)")
+    exprs = [*POSITION, "timestamp", "tombstone", f"{parsed} AS parsed",
+             f"CASE WHEN {parsed} THEN _env.payload.op END AS op"]
     for side in SIDES:
         img = f"_env.payload.{side}"
-        present = parsed & F.col(img).isNotNull()
-        cols += [
-            present.alias(f"has_{side}"),
-            F.when(present, F.col(f"{img}.id_phieugui")).alias(f"{side}_shipment_id"),
-            F.when(present, F.col(f"{img}.ma_khgui")).alias(f"{side}_customer"),
-            F.when(present, F.col(f"{img}.ngay_nhap_may")).alias(f"{side}_entry_text"),
-            F.when(present, F.col(f"{img}.tong_tien")).alias(f"{side}_gross"),
-            (present & F.col(f"{img}.tong_vat").isNotNull()).alias(f"{side}_has_vat"),
-            F.when(present, F.col(f"{img}.tong_vat.scale")).alias(f"{side}_vat_scale"),
-            F.when(present, F.col(f"{img}.tong_vat.value")).alias(f"{side}_vat_value"),
+        present = f"({parsed} AND {img} IS NOT NULL)"
+        exprs += [
+            f"{present} AS has_{side}",
+            f"CASE WHEN {present} THEN {img}.id_phieugui END AS {side}_shipment_id",
+            f"CASE WHEN {present} THEN {img}.ma_khgui END AS {side}_customer",
+            f"CASE WHEN {present} THEN {img}.ngay_nhap_may END AS {side}_entry_text",
+            f"CASE WHEN {present} THEN {img}.tong_tien END AS {side}_gross",
+            f"({present} AND {img}.tong_vat IS NOT NULL) AS {side}_has_vat",
+            f"CASE WHEN {present} THEN {img}.tong_vat.scale END AS {side}_vat_scale",
+            f"CASE WHEN {present} THEN {img}.tong_vat.value END AS {side}_vat_value",
         ]
-    return staged.select(*cols)
+    return staged.selectExpr(*exprs)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset)."""
-    return df.dropDuplicates(POSITION)
+    """One row per (topic, partition, offset).
 
-
-def change_type(has_before: Column, has_after: Column) -> Column:
-    """insert, update or delete from the images present; null when neither."""
-    return (F.when(has_before & has_after, F.lit("update"))
-            .when(has_after, F.lit("insert"))
-            .when(has_before, F.lit("delete")))
+    Rows sharing a position are copies of one record, so their parsed rows
+    are equal too and a hash-based ``distinct`` on the narrow parsed row
+    keeps exactly one of them, without sorting.
+    """
+    return df.distinct()
 
 
-def op_agrees(op: Column, kind: Column) -> Column:
-    """True when op is null or names the same change as the images."""
-    return F.coalesce(
-        op.isNull()
-        | (op.isin("c", "r") & (kind == "insert"))
-        | ((op == "u") & (kind == "update"))
-        | ((op == "d") & (kind == "delete")),
-        F.lit(False),
-    )
+CHANGE_TYPE_SQL = ("CASE WHEN has_before AND has_after THEN 'update' WHEN has_after THEN 'insert' "
+                   "WHEN has_before THEN 'delete' END")
+OP_AGREES_SQL = ("coalesce(op IS NULL OR (op IN ('c', 'r') AND change_type = 'insert') "
+                 "OR (op = 'u' AND change_type = 'update') OR (op = 'd' AND change_type = 'delete'), "
+                 "false)")
 
 
 def classify_changes(parsed: DataFrame) -> DataFrame:
-    """Add ``change_type`` and ``op_agrees`` to parsed records."""
-    kind = change_type(F.col("has_before"), F.col("has_after"))
-    return (parsed.withColumn("change_type", kind)
-            .withColumn("op_agrees", op_agrees(F.col("op"), F.col("change_type"))))
+    """Add ``change_type`` (insert, update, delete or null) and ``op_agrees``.
 
+    The images decide the type; ``op_agrees`` is true when op is null or
+    names the same change (c or r for insert, u for update, d for delete).
+    """
+    return (parsed.select("*", F.expr(CHANGE_TYPE_SQL).alias("change_type"))
+            .select("*", F.expr(OP_AGREES_SQL).alias("op_agrees")))
+
+
+def _vat_usable_sql(side: str) -> str:
+    return (f"(NOT {side}_has_vat OR ({side}_vat_scale IS NOT NULL "
+            f"AND coalesce({is_padded_base64_sql(f'{side}_vat_value')}, false)))")
 
-def _vat_usable(side: str) -> Column:
-    return (~F.col(f"{side}_has_vat")) | (
-        F.col(f"{side}_vat_scale").isNotNull()
-        & F.coalesce(is_padded_base64(F.col(f"{side}_vat_value")), F.lit(False))
-    )
+
+def _either_sql(test) -> str:
+    return f"((has_before AND {test('before')}) OR (has_after AND {test('after')}))"
 
 
 def assess_changes(parsed: DataFrame, vat_encoding: str = "base64",
@@ -132,30 +129,29 @@ def assess_changes(parsed: DataFrame, vat_encoding: str = "base64",
     dropped, or kept with a null reason when ``keep_tombstones`` is set.
     """
     df = classify_changes(parsed if keep_tombstones else parsed.where(~F.col("tombstone")))
+    derived = []
     for side in SIDES:
-        vat = decode_variable_scale(F.col(f"{side}_vat_scale"), F.col(f"{side}_vat_value"),
-                                    encoding=vat_encoding)
-        df = (df.withColumn(f"{side}_entry_date", entry_date_text(F.col(f"{side}_entry_text")))
-              .withColumn(f"{side}_vat", vat)
-              .withColumn(f"{side}_net",
-                          (F.coalesce(F.col(f"{side}_gross"), F.lit(0)).cast(DECIMAL_TYPE)
-                           - F.coalesce(F.col(f"{side}_vat"), F.lit(0).cast(DECIMAL_TYPE)))
-                          .cast(DECIMAL_TYPE)))
-
-    def either(test) -> Column:
-        return (F.col("has_before") & test("before")) | (F.col("has_after") & test("after"))
-
+        derived += [
+            f"{entry_date_sql(f'{side}_entry_text')} AS {side}_entry_date",
+            f"{decode_variable_scale_sql(f'{side}_vat_scale', f'{side}_vat_value', vat_encoding)} "
+            f"AS {side}_vat",
+        ]
+    df = df.selectExpr("*", *derived)
+    nets = [f"CAST(CAST(coalesce({side}_gross, 0) AS {DECIMAL_TYPE}) "
+            f"- coalesce({side}_vat, CAST(0 AS {DECIMAL_TYPE})) AS {DECIMAL_TYPE}) AS {side}_net"
+            for side in SIDES]
+    vat_rule = (f"WHEN {_either_sql(lambda s: 'NOT ' + _vat_usable_sql(s))} THEN 'bad_vat' "
+                if vat_encoding == "base64" else "")
     reason = (
-        F.when(F.col("tombstone"), F.lit(None).cast("string"))
-        .when(~F.col("parsed"), F.lit("bad_json"))
-        .when(F.col("change_type").isNull(), F.lit("no_image"))
-        .when(~F.col("op_agrees"), F.lit("op_mismatch"))
-        .when(either(lambda s: F.col(f"{s}_customer").isNull()), F.lit("bad_customer"))
-        .when(either(lambda s: F.col(f"{s}_entry_date").isNull()), F.lit("bad_date"))
+        "CASE WHEN tombstone THEN CAST(NULL AS STRING) "
+        "WHEN NOT parsed THEN 'bad_json' "
+        "WHEN change_type IS NULL THEN 'no_image' "
+        "WHEN NOT op_agrees THEN 'op_mismatch' "
+        f"WHEN {_either_sql(lambda s: f'{s}_customer IS NULL')} THEN 'bad_customer' "
+        f"WHEN {_either_sql(lambda s: f'{s}_entry_date IS NULL')} THEN 'bad_date' "
+        f"{vat_rule}END AS reason"
     )
-    if vat_encoding == "base64":
-        reason = reason.when(either(lambda s: ~_vat_usable(s)), F.lit("bad_vat"))
-    return df.withColumn("reason", reason)
+    return computed_once(df.selectExpr("*", *nets, reason))
 
 
 def rejects(assessed: DataFrame) -> DataFrame:
@@ -168,16 +164,6 @@ def accepted(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("reason").isNull())
 
 
-def _image_row(side: str, weight: Column, sign: int) -> Column:
-    net = F.col(f"{side}_net") if sign > 0 else -F.col(f"{side}_net")
-    return F.struct(
-        F.col(f"{side}_customer").alias("customer_id"),
-        F.col(f"{side}_entry_date").alias("entry_date"),
-        weight.cast("int").alias("weight"),
-        net.cast(DECIMAL_TYPE).alias("net"),
-    )
-
-
 def signed_deltas(assessed: DataFrame, updates: str = "retract_and_add") -> DataFrame:
     """Additive rows of accepted records.
 
@@ -189,17 +175,23 @@ def signed_deltas(assessed: DataFrame, updates: str = "retract_and_add") -> Data
     """
     if updates not in ("retract_and_add", "after_only"):
         raise ValueError(f"unknown update handling: {updates!r}")
-    is_update = F.col("change_type") == "update"
-    retract = F.when(
-        F.col("has_before") & ~(is_update & F.lit(updates == "after_only")),
-        _image_row("before", F.lit(-1), -1))
-    add_weight = F.when(is_update & F.lit(updates == "after_only"), 0).otherwise(1)
-    add = F.when(F.col("has_after"), _image_row("after", add_weight, 1))
-    rows = F.filter(F.array(retract, add), lambda r: r.isNotNull())
+    after_only = updates == "after_only"
+    retract_when = "has_before AND change_type <> 'update'" if after_only else "has_before"
+    add_weight = "CASE WHEN change_type = 'update' THEN 0 ELSE 1 END" if after_only else "1"
+    rows = (
+        "filter(array("
+        f"CASE WHEN {retract_when} THEN named_struct('customer_id', before_customer, "
+        "'entry_date', before_entry_date, 'weight', -1, "
+        f"'net', CAST(-before_net AS {DECIMAL_TYPE})) END, "
+        "CASE WHEN has_after THEN named_struct('customer_id', after_customer, "
+        f"'entry_date', after_entry_date, 'weight', {add_weight}, "
+        f"'net', CAST(after_net AS {DECIMAL_TYPE})) END"
+        "), r -> r IS NOT NULL)"
+    )
     return (accepted(assessed)
-            .select("timestamp", "partition", "offset", F.inline(rows))
-            .select("customer_id", "entry_date", "weight", "net",
-                    "timestamp", "partition", "offset"))
+            .select("timestamp", "partition", "offset", F.inline(F.expr(rows)))
+            .select("customer_id", "entry_date", F.col("weight").cast("int").alias("weight"),
+                    "net", "timestamp", "partition", "offset"))
 
 
 def day_window(ts: Column, utc_offset_minutes: int = 0) -> Column:
@@ -247,7 +239,7 @@ def decoded_decimals(parsed: DataFrame, encoding: str = "base64") -> DataFrame:
     ])
     return (parsed.where(F.col("parsed"))
             .select("partition", "offset", F.inline(F.filter(sides, lambda r: r.isNotNull())))
-            .withColumn("vat", decode_variable_scale(F.col("scale"), F.col("value"), encoding)))
+            .withColumn("vat", decode_variable_scale("scale", "value", encoding)))
 
 
 def envelope_columns(parsed: DataFrame) -> DataFrame:

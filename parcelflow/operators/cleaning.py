@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.functions.text import field, split_fields, strict_int, strip_control
+from parcelflow.operators.common import computed_once
 
 REASONS = ("too_few_fields", "bad_integer", "empty_name", "not_positive")
 
@@ -40,24 +41,28 @@ def validate_lines(lines: DataFrame, fields: tuple[FieldSpec, ...],
                    value_col: str = "value") -> DataFrame:
     """Add typed field columns and ``reason`` (null for a valid line).
 
-    Fields after the last specified one are ignored.
+    Fields after the last specified one are ignored.  Each field is
+    stripped and parsed once per line: the result passes through
+    ``computed_once`` so the later filter on ``reason`` does not re-run
+    the parsing.
     """
     parts = split_fields(F.col(value_col))
-    with_parts = lines.withColumn("_parts", parts)
     typed = {}
     for i, spec in enumerate(fields):
-        raw = strip_control(field(F.col("_parts"), i))
+        raw = strip_control(field(parts, i))
         typed[spec.name] = strict_int(raw) if spec.kind == "int" else raw
-    staged = with_parts.select("*", *[c.alias(n) for n, c in typed.items()])
+    staged = lines.select(F.col(value_col), F.size(parts).alias("_n"),
+                          *[c.alias(n) for n, c in typed.items()])
     ints = [F.col(s.name) for s in fields if s.kind == "int"]
     texts = [F.col(s.name) for s in fields if s.kind == "text"]
     reason = (
-        F.when(F.size("_parts") < len(fields), F.lit("too_few_fields"))
+        F.when(F.col("_n") < len(fields), F.lit("too_few_fields"))
         .when(_any([c.isNull() for c in ints]), F.lit("bad_integer"))
         .when(_any([c == "" for c in texts]), F.lit("empty_name"))
         .when(_any([c <= 0 for c in ints]), F.lit("not_positive"))
     )
-    return staged.withColumn("reason", reason).drop("_parts")
+    return computed_once(staged.select(F.col(value_col), *[F.col(s.name) for s in fields],
+                                       reason.alias("reason")))
 
 
 def clean_lines(lines: DataFrame, fields: tuple[FieldSpec, ...]) -> DataFrame:

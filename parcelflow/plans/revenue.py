@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import cdc, revenue, shipments, topic_audit
+from parcelflow.operators.common import spread
 from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize, write_table
 from parcelflow.sources.tables import read_table
@@ -25,9 +26,14 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC).select(*RECORD_COLUMNS)
 
 
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Parse raw records and keep one per position; small inputs are spread first."""
+    return cdc.distinct_records(cdc.parse_records(spread(records)))
+
+
 def assessed_records(records: DataFrame, vat_encoding: str = "base64") -> DataFrame:
     """Parse raw records, keep one per position, classify and assess them."""
-    return cdc.assess_changes(cdc.distinct_records(cdc.parse_records(records)), vat_encoding)
+    return cdc.assess_changes(parsed_records(records), vat_encoding)
 
 
 def _assessed(spark, data_dir, vat_encoding="base64"):
@@ -82,17 +88,17 @@ def cdc_rejects(spark: SparkSession, data_dir: str, rejects_path: str | None = N
 
 
 def cdc_decode_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = cdc.distinct_records(cdc.parse_records(raw_records(spark, data_dir)))
+    parsed = parsed_records(raw_records(spark, data_dir))
     return cdc.decoded_decimals(parsed)
 
 
 def cdc_parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = cdc.distinct_records(cdc.parse_records(raw_records(spark, data_dir)))
+    parsed = parsed_records(raw_records(spark, data_dir))
     return cdc.envelope_columns(parsed)
 
 
 def cdc_classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = cdc.distinct_records(cdc.parse_records(raw_records(spark, data_dir)))
+    parsed = parsed_records(raw_records(spark, data_dir))
     return (cdc.classify_changes(parsed.where(F.col("parsed")))
             .select("partition", "offset", "timestamp", "op", "change_type", "op_agrees"))
 
@@ -127,7 +133,7 @@ def topic_partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_op_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = topic_audit.record_kinds(
-        cdc.assess_changes(cdc.distinct_records(cdc.parse_records(raw_records(spark, data_dir))),
+        cdc.assess_changes(parsed_records(raw_records(spark, data_dir)),
                            keep_tombstones=True))
     return topic_audit.op_mix_daily(kinds)
 
