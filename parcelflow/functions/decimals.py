@@ -44,24 +44,31 @@ def value_bytes_sql(value: str, encoding: str = "base64") -> str:
     raise ValueError(f"unknown decimal encoding: {encoding!r}")
 
 
+# 2^(8n) for n = 1..8 bytes, the offset of an n-byte negative two's-complement value.
+BYTE_WIDTH_MODULI = ("256", "65536", "16777216", "4294967296", "1099511627776",
+                     "281474976710656", "72057594037927936", "18446744073709551616")
+
+
 def twos_complement_sql(data: str) -> str:
     """SQL: big-endian two's-complement integer of a binary, as DECIMAL(38,0).
 
-    Null for empty or null input and for values beyond 38 digits.  Up to 7
-    bytes the unsigned value fits a BIGINT and 2^(8n) is subtracted when the
-    sign bit is set (a power of two, exact as a double).  Longer values are
-    folded from -1 (negative) or 0, so sign-extension bytes stay exact.
+    Null for empty or null input and for values beyond 38 digits.  Up to 8
+    bytes ``conv`` gives the unsigned value exactly, and 2^(8n) is taken off
+    when the sign bit is set.  Longer values are folded byte by byte from -1
+    (negative) or 0, so sign-extension bytes stay exact.
     """
     h = f"hex({data})"
     n = f"octet_length({data})"
     negative = f"(CAST(conv(substr({h}, 1, 2), 16, 10) AS INT) >= 128)"
-    small = (f"CAST(CAST(conv({h}, 16, 10) AS BIGINT) - "
-             f"CASE WHEN {negative} THEN CAST(pow(2, {n} * 8) AS BIGINT) ELSE 0L END AS DECIMAL(38,0))")
+    moduli = " ".join(f"WHEN {i + 1} THEN {m}BD" for i, m in enumerate(BYTE_WIDTH_MODULI))
+    small = (f"CAST(CAST(conv({h}, 16, 10) AS DECIMAL(38,0)) - "
+             f"CASE WHEN {negative} THEN CAST(CASE {n} {moduli} END AS DECIMAL(38,0)) "
+             f"ELSE 0BD END AS DECIMAL(38,0))")
     large = (f"aggregate(sequence(0, {n} - 1), "
              f"CAST(CASE WHEN {negative} THEN -1 ELSE 0 END AS DECIMAL(38,0)), "
              f"(acc, i) -> CAST(try_add(try_multiply(acc, 256), "
              f"CAST(conv(substr({h}, i * 2 + 1, 2), 16, 10) AS INT)) AS DECIMAL(38,0)))")
-    return f"(CASE WHEN {n} > 7 THEN {large} WHEN {n} > 0 THEN {small} END)"
+    return f"(CASE WHEN {n} > 8 THEN {large} WHEN {n} > 0 THEN {small} END)"
 
 
 def decode_variable_scale_sql(scale: str, value: str, encoding: str = "base64",
