@@ -59,3 +59,37 @@ def test_identifier_validation():
     assert validate_identifier("ops.revenue_report") == "ops.revenue_report"
     with pytest.raises(ValueError):
         validate_identifier("t; DROP TABLE x")
+
+
+def test_transactional_writer_applies_each_partition_once(spark, scratch):
+    import functools
+    import os
+
+    from parcelflow.sinks.database import TransactionalUpsertWriter, create_report_tables
+    from parcelflow.sources.topic import stream_stored_topic
+    from parcelflow.streaming import report as rs
+    from tests.cdc_messages import RECORD_SCHEMA, image, message, record
+
+    # A file database used only by this test.
+    connect = functools.partial(sqlite3.connect, f"{scratch}/report.sqlite", timeout=30)
+    create_report_tables(connect, "revenue_report")
+    recs = [record(message(after=image(customer="A", sid=1, gross=1000, vat_cents=10000), op="c"), offset=0),
+            record(message(after=image(customer="B'x", sid=2, gross=500, vat_cents=0), op="c"), offset=1),
+            record(message(before=image(customer="A", sid=1, gross=1000, vat_cents=10000), op="d"), offset=2)]
+    spark.createDataFrame(recs, RECORD_SCHEMA).write.parquet(f"{scratch}/topic")
+    writer = TransactionalUpsertWriter(connect, "revenue_report", "test")
+    for _ in range(2):
+        stream = stream_stored_topic(spark, f"{scratch}/topic")
+        rs.start_database_upserts(stream, writer, f"{scratch}/cp").awaitTermination()
+    con = connect()
+    applied = list(con.execute("SELECT epoch, part FROM revenue_report_applied"))
+    assert applied
+    # Replaying an applied (epoch, partition) with rows changes nothing.
+    for epoch, part in applied:
+        writer.open(part, epoch)
+        writer.process({"customer_id": "A", "entry_date": "2026-01-03", "shipment_count": 5,
+                        "net_revenue": Decimal("1")})
+        writer.close(None)
+    got = sorted(con.execute("SELECT customer_id, entry_date, shipment_count, "
+                             "CAST(net_revenue AS TEXT) FROM revenue_report"))
+    assert [(c, d, n) for c, d, n, _ in got] == [("A", "2026-01-03", 0), ("B'x", "2026-01-03", 1)]
