@@ -20,6 +20,11 @@ from parcelflow.sources.topic import RECORD_COLUMNS, read_stored_topic, topic_ta
 
 TOPIC = "waybill_changes"
 
+# What the rejects table and the signed rows need from an assessed record.
+STAGED_COLUMNS = ["partition", "offset", "timestamp", "reason", "change_type", "has_before",
+                  "has_after", "before_customer", "before_entry_date", "before_net",
+                  "after_customer", "after_entry_date", "after_net"]
+
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic rows as stored, copies included."""
@@ -53,12 +58,14 @@ def report_with_rejects(spark: SparkSession, records: DataFrame, rejects_path: s
     Records are parsed once into ``staging_path``; the rejects table and the
     report both read those narrow rows.
     """
-    staged = materialize(spark, assessed_records(records, vat_encoding), staging_path)
+    staged = materialize(spark, assessed_records(records, vat_encoding).select(*STAGED_COLUMNS),
+                         staging_path)
     write_table(cdc.rejects(staged), rejects_path)
     return cdc.revenue_report(cdc.signed_deltas(staged, updates), utc_offset_minutes)
 
 
 def cdc_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and net revenue per UTC day of change, customer and entry date; rejects stored."""
     return report_with_rejects(spark, raw_records(spark, data_dir),
                                scratch_path(spark, "rejects"), scratch_path(spark, "assessed"))
 
@@ -78,60 +85,73 @@ def cdc_revenue_report_local_days(spark: SparkSession, data_dir: str,
 
 
 def cdc_signed_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive rows of every accepted change: the input of all revenue roll-ups."""
     return _deltas(spark, data_dir)
 
 
 def cdc_rejects(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Records the report cannot use, with the first reason; written to a rejects table."""
     path = rejects_path or scratch_path(spark, "rejects")
     write_table(cdc.rejects(_assessed(spark, data_dir)), path)
     return spark.read.parquet(path)
 
 
 def cdc_decode_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image's VAT ``{scale, value}`` with its exact decoded value."""
     parsed = parsed_records(raw_records(spark, data_dir))
     return cdc.decoded_decimals(parsed)
 
 
 def cdc_parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's parsed images (the four report fields), op and record time."""
     parsed = parsed_records(raw_records(spark, data_dir))
     return cdc.envelope_columns(parsed)
 
 
 def cdc_classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert, update or delete per parsed record, and whether its op code agrees."""
     parsed = parsed_records(raw_records(spark, data_dir))
     return (cdc.classify_changes(parsed.where(F.col("parsed")))
             .select("partition", "offset", "timestamp", "op", "change_type", "op_agrees"))
 
 
 def cdc_customer_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net count and revenue per customer and entry date over the whole history."""
     return cdc.customer_daily_totals(_deltas(spark, data_dir))
 
 
 def cdc_current_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every live shipment, from its highest-offset accepted record."""
     return shipments.current_shipments(_assessed(spark, data_dir))
 
 
 def cdc_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates that move a shipment to another customer or entry date."""
     return shipments.key_changes(_assessed(spark, data_dir))
 
 
 def cdc_amount_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates that change a shipment's net amount, with old and new values."""
     return shipments.amount_changes(_assessed(spark, data_dir))
 
 
 def cdc_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages found at several positions of the topic (counted again by the report)."""
     return topic_audit.resent_messages(raw_records(spark, data_dir))
 
 
 def cdc_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records more than the 5-minute watermark delay behind an earlier offset."""
     return topic_audit.late_records(raw_records(spark, data_dir))
 
 
 def topic_partition_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: records, offset range and gaps, replays, tombstones, time range."""
     return topic_audit.partition_offsets(raw_records(spark, data_dir))
 
 
 def cdc_op_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per UTC day and kind (tombstone, rejected, insert, update, delete)."""
     kinds = topic_audit.record_kinds(
         cdc.assess_changes(parsed_records(raw_records(spark, data_dir)),
                            keep_tombstones=True))
@@ -139,18 +159,22 @@ def cdc_op_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 customers with the highest net revenue, ties by customer code."""
     return revenue.top_customers_by_revenue(_deltas(spark, data_dir))
 
 
 def customer_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and net revenue per customer and month of entry date."""
     return revenue.customer_monthly_revenue(_deltas(spark, data_dir))
 
 
 def daily_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company-wide count and revenue per entry date, with the customers involved."""
     return revenue.daily_revenue_totals(cdc.customer_daily_totals(_deltas(spark, data_dir)))
 
 
 def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers with changes per UTC day of record time."""
     return revenue.approx_daily_active_customers(_deltas(spark, data_dir))
 
 

@@ -31,14 +31,17 @@ def scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid user lines as ``id, name, age``; invalid lines are dropped."""
     return _users(spark, data_dir)
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid product lines as ``id, name, quantity``; zero quantities are dropped."""
     return _products(spark, data_dir)
 
 
 def clean_wishlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid wish lines as ``user_id, product_id``; repeated wishes stay."""
     return _wishes(spark, data_dir)
 
 
@@ -55,15 +58,18 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str,
 
 
 def join_users_wishlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (valid user line, valid wish line) pair with equal user id."""
     return wishlist.join_users_wishlist(_users(spark, data_dir), _wishes(spark, data_dir))
 
 
 def join_wishlist_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-wish pairs extended with every valid product line of the wished id."""
     pairs = wishlist.join_users_wishlist(_users(spark, data_dir), _wishes(spark, data_dir))
     return wishlist.join_wishlist_products(pairs, _products(spark, data_dir))
 
 
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched (user, wish, product) line combinations per product id."""
     return wishlist.product_popularity(_users(spark, data_dir), _products(spark, data_dir),
                                        _wishes(spark, data_dir))
 
@@ -77,10 +83,12 @@ def product_popularity_from_lines(users: DataFrame, products: DataFrame,
 
 
 def top_wished_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most wished-for products, ties by the smaller id."""
     report = product_popularity(spark, data_dir)
     return wishlist.top_k(report, k, [F.col("total_wished").desc(), F.col("id").asc()]).select(
         "rank", "id", "name", "quantity", "total_wished")
 
 
 def wishes_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid wishes and distinct products per user id."""
     return wishlist.wishes_per_user(_wishes(spark, data_dir))
