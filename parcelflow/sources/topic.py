@@ -41,9 +41,13 @@ def subscribe_kafka(spark: SparkSession, servers: str, topic: str,
 
 
 def read_stored_topic(spark: SparkSession, path: str, deduplicate: bool = True) -> DataFrame:
-    """A stored topic copy as a bounded table, one row per position."""
+    """A stored topic copy as a bounded table, one row per position.
+
+    Rows at one position are identical copies, so a hash ``distinct`` keeps
+    exactly one of each.
+    """
     df = spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
-    return df.dropDuplicates(POSITION) if deduplicate else df
+    return df.distinct() if deduplicate else df
 
 
 def stream_stored_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
