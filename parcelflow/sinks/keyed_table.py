@@ -1,11 +1,13 @@
 """A keyed table kept as versioned Parquet folders with a commit log.
 
-Each change produces a complete new version folder ``v=<n>``; the version
-becomes current only when a row ``(version, batch_id)`` is appended to the
-log table ``_log``, which Spark's file commit protocol makes atomic.  A
-batch id already in the log is skipped, so replaying a micro-batch after a
-failure changes nothing, and a crash before the log append leaves the
-previous version current.  Readers always see one whole version.
+Each change writes a complete new version into a folder of its own
+(``v=<n>-<unique id>``, never reused, so nothing stored is overwritten); the
+version becomes current only when a row ``(version, batch_id, folder)`` is
+appended to the log table ``_log``, which Spark's file commit protocol makes
+atomic.  A batch id already in the log is skipped, so replaying a
+micro-batch after a failure changes nothing, and a crash before the log
+append leaves the previous version current.  Readers always see one whole
+version.
 
 Only Spark reads and writes are used, so the table lives in any shared file
 system the cluster uses (the folder comes from the caller).
@@ -13,10 +15,12 @@ system the cluster uses (the folder comes from the caller).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version bigint, batch_id string"
+LOG_SCHEMA = "version bigint, batch_id string, folder string"
 
 
 class KeyedTable:
@@ -35,21 +39,26 @@ class KeyedTable:
         except Exception:
             return None
 
-    def current_version(self) -> int | None:
+    def _current(self):
         log = self._log()
         if log is None:
             return None
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        return log.orderBy(F.col("version").desc()).select("version", "folder").first()
+
+    def current_version(self) -> int | None:
+        row = self._current()
+        return None if row is None else int(row["version"])
 
     def has_batch(self, batch_id: str) -> bool:
         log = self._log()
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def _publish(self, df: DataFrame, batch_id: str) -> int:
-        version = (self.current_version() or 0) + 1 if self.exists() else 0
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        entry = self.spark.createDataFrame([(version, batch_id)], LOG_SCHEMA)
+        current = self.current_version()
+        version = 0 if current is None else current + 1
+        folder = f"v={version}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        entry = self.spark.createDataFrame([(version, batch_id, folder)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.root}/_log")
         return version
 
@@ -69,10 +78,10 @@ class KeyedTable:
         return [F.col(c).cast(types[c]).alias(c) for c in (*self.keys, *self.measures)]
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        row = self._current()
+        if row is None:
             raise FileNotFoundError(f"no table at {self.root}")
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{row['folder']}")
 
     def add(self, deltas: DataFrame, batch_id: str) -> bool:
         """Add ``deltas``' measures per key; new keys are inserted.
@@ -87,6 +96,13 @@ class KeyedTable:
         self._publish(merged.select(*self._columns()), batch_id)
         return True
 
+    def publish(self, rows: DataFrame, batch_id: str) -> bool:
+        """Make ``rows`` the whole new content (complete-mode outputs)."""
+        if self.has_batch(batch_id):
+            return False
+        self._publish(rows.select(*self._columns()), batch_id)
+        return True
+
     def replace(self, rows: DataFrame, batch_id: str) -> bool:
         """Replace the rows of the given keys (update-mode sinks)."""
         if self.has_batch(batch_id):

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet; the files become visible only on job commit."""
+    """Write ``df`` as Parquet to a new folder; the files appear only on job commit.
+
+    By default an existing folder is an error: nothing already stored is
+    ever replaced or removed.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -20,6 +24,7 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
     Used where several outputs come from one expensive step (such as parsing
     a topic), and where a lost executor must not force that step to rerun.
+    ``path`` must be a new folder.
     """
     write_table(df, path)
     return spark.read.parquet(path)
