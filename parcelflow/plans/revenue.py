@@ -188,3 +188,8 @@ def export_upsert_statements(spark: SparkSession, data_dir: str,
     """One additive upsert statement per (customer_id, entry_date) total."""
     from parcelflow.sinks.statements import export_upsert_statements as render
     return render(cdc.customer_daily_totals(_deltas(spark, data_dir)), table)
+
+
+def customer_code_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer codes that are padded, lower case, quoted or too long, with their revenue."""
+    return revenue.customer_code_anomalies(_deltas(spark, data_dir))

@@ -331,3 +331,20 @@ FULL OUTER JOIN totals t ON l.customer_id = t.customer_id AND l.entry_date = t.e
 CDC_REPORT_TO_DATABASE = SINK_ADDITIVE_UPSERT.replace(
     "FROM deltas GROUP BY customer_id, entry_date\n)",
     "FROM deltas WHERE length(customer_id) <= 36 GROUP BY customer_id, entry_date\n)")
+
+CUSTOMER_CODE_ANOMALIES = deltas() + """,
+codes AS (
+    SELECT customer_id, CAST(count(*) AS BIGINT) AS signed_rows, CAST(sum(weight) AS BIGINT) AS shipment_count,
+           CAST(sum(net) AS DECIMAL(38,6)) AS net_revenue
+    FROM deltas GROUP BY customer_id
+), flagged AS (
+    SELECT *, concat_ws(',',
+               CASE WHEN customer_id <> trim(customer_id) THEN 'padded' END,
+               CASE WHEN customer_id <> upper(customer_id) THEN 'lower_case' END,
+               CASE WHEN contains(customer_id, '''') THEN 'quote' END,
+               CASE WHEN length(customer_id) > 36 THEN 'too_long' END) AS issues
+    FROM codes
+)
+SELECT customer_id, upper(trim(customer_id)) AS canonical_id, issues, signed_rows, shipment_count, net_revenue
+FROM flagged WHERE issues <> ''
+"""

@@ -100,3 +100,17 @@ def test_transforms_use_no_python_evaluation(spark):
     plan = cdc.revenue_report(cdc.signed_deltas(assessed_records(topic(spark, recs))))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_customer_code_anomalies(spark):
+    from parcelflow.operators.revenue import customer_code_anomalies
+    # Made-up signed rows with odd customer codes.
+    rows = [("KH1", 1, "1.5"), ("KH1 ", 1, "2"), ("kh1", -1, "-2"), ("O'NEIL", 1, "0"),
+            ("X" * 37, 1, "3"), ("KH2", 1, "1")]
+    deltas = spark.createDataFrame(
+        [(c, "2026-01-01", w, Decimal(n)) for c, w, n in rows],
+        "customer_id string, entry_date string, weight int, net decimal(38,6)")
+    got = {r.customer_id: (r.canonical_id, r.issues, r.signed_rows, r.shipment_count)
+           for r in customer_code_anomalies(deltas).collect()}
+    assert got == {"KH1 ": ("KH1", "padded", 1, 1), "kh1": ("KH1", "lower_case", 1, -1),
+                   "O'NEIL": ("O'NEIL", "quote", 1, 1), "X" * 37: ("X" * 37, "too_long", 1, 1)}
