@@ -243,11 +243,15 @@ def decoded_decimals(parsed: DataFrame, encoding: str = "base64") -> DataFrame:
 
 
 def envelope_columns(parsed: DataFrame) -> DataFrame:
-    """The published columns of parsed, non-tombstone records."""
+    """The published columns of non-tombstone records.
+
+    When a record does not parse, every parsed field is null, the image
+    flags included.
+    """
     cols = ["partition", "offset", "timestamp", "parsed", "op"]
     for s in SIDES:
-        cols += [F.col(f"has_{s}"),
-                 F.col(f"{s}_customer").alias(f"{s}_customer"),
+        cols += [F.when(F.col("parsed"), F.col(f"has_{s}")).alias(f"has_{s}"),
+                 F.col(f"{s}_customer"),
                  F.col(f"{s}_entry_text"),
                  F.col(f"{s}_gross").cast("bigint").alias(f"{s}_gross"),
                  F.col(f"{s}_vat_scale"),

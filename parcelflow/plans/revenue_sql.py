@@ -158,12 +158,14 @@ SELECT "partition", "offset", "timestamp", reason FROM judged WHERE reason IS NO
 
 CDC_PARSE_ENVELOPE = f"""WITH {judged_records()}
 SELECT "partition", "offset", "timestamp", parsed, op,
-       has_before, CASE WHEN has_before THEN b_customer END AS before_customer,
+       CASE WHEN parsed THEN has_before END AS has_before,
+       CASE WHEN has_before THEN b_customer END AS before_customer,
        CASE WHEN has_before THEN b_text END AS before_entry_text,
        CASE WHEN has_before THEN b_gross END AS before_gross,
        CASE WHEN has_before THEN b_scale END AS before_vat_scale,
        CASE WHEN has_before THEN b_value END AS before_vat_value,
-       has_after, CASE WHEN has_after THEN a_customer END AS after_customer,
+       CASE WHEN parsed THEN has_after END AS has_after,
+       CASE WHEN has_after THEN a_customer END AS after_customer,
        CASE WHEN has_after THEN a_text END AS after_entry_text,
        CASE WHEN has_after THEN a_gross END AS after_gross,
        CASE WHEN has_after THEN a_scale END AS after_vat_scale,
