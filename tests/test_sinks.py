@@ -93,3 +93,26 @@ def test_transactional_writer_applies_each_partition_once(spark, scratch):
     got = sorted(con.execute("SELECT customer_id, entry_date, shipment_count, "
                              "CAST(net_revenue AS TEXT) FROM revenue_report"))
     assert [(c, d, n) for c, d, n, _ in got] == [("A", "2026-01-03", 0), ("B'x", "2026-01-03", 1)]
+
+
+def test_jdbc_overwrite_replaces_content(spark, scratch):
+    from parcelflow.sinks.jdbc import overwrite_jdbc_table, read_jdbc_table
+
+    # An embedded database in a fresh folder, used only by this test.
+    url = f"jdbc:derby:{scratch}/derby;create=true"
+    first = spark.createDataFrame([("Owl", 3), ("Zoë " + "x" * 500, 1)], "name string, total_number bigint")
+    second = spark.createDataFrame([("O'Neil", 2)], "name string, total_number bigint")
+    overwrite_jdbc_table(first, url, "name_counts", column_types="name VARCHAR(4000)")
+    assert sorted(tuple(r) for r in read_jdbc_table(spark, url, "name_counts").collect()) == sorted(
+        tuple(r) for r in first.collect())
+    overwrite_jdbc_table(second, url, "name_counts", column_types="name VARCHAR(4000)")
+    overwrite_jdbc_table(second, url, "name_counts", column_types="name VARCHAR(4000)")
+    assert [tuple(r) for r in read_jdbc_table(spark, url, "name_counts").collect()] == [("O'Neil", 2)]
+
+
+def test_stream_overwrite_needs_complete_mode(spark, scratch):
+    from parcelflow.streaming.report import start_jdbc_overwrite
+
+    stream = spark.readStream.format("rate").load()
+    with pytest.raises(ValueError):
+        start_jdbc_overwrite(stream, "jdbc:derby:memory:x", "t", f"{scratch}/cp", output_mode="update")
