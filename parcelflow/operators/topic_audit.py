@@ -51,7 +51,7 @@ def late_records(records: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,
     the running maximum inside a block is a window over that block only.
     """
     recs = records.select(*POSITION, "timestamp").dropDuplicates(POSITION)
-    recs = recs.withColumn("block", F.floor(F.col("offset") / F.lit(block)))
+    recs = recs.withColumn("block", F.expr(f"offset div {int(block)}"))
     part = ["topic", "partition"]
     block_max = recs.groupBy(*part, "block").agg(F.max("timestamp").alias("block_max"))
     before_block = block_max.withColumn(
