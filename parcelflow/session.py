@@ -34,17 +34,15 @@ def build_session(master: str = "local[*]", app_name: str = "parcelflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir`` (the cluster's shared folder).
-    Only when the session has none, as in local runs and tests, a fresh
-    local folder is created and registered.
+    It is the session's ``spark.checkpoint.dir`` (the cluster's shared
+    folder) or the checkpoint folder already set on the Spark context.  Only
+    when neither exists, as in local runs and tests, a fresh local folder is
+    registered as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="parcelflow-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="parcelflow-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
