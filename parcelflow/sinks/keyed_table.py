@@ -10,7 +10,9 @@ append leaves the previous version current.  Readers always see one whole
 version.
 
 Only Spark reads and writes are used, so the table lives in any shared file
-system the cluster uses (the folder comes from the caller).
+system the cluster uses (the folder comes from the caller).  A table has
+one writer at a time (one streaming query); the writer reads the log once
+and then keeps the current version and the applied batch ids in memory.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.measures = list(measures)
         self.schema = schema
+        self._state = None  # (current version, its folder, applied batch ids)
 
     # ----- log -----
     def _log(self) -> DataFrame | None:
@@ -39,19 +42,21 @@ class KeyedTable:
         except Exception:
             return None
 
-    def _current(self):
-        log = self._log()
-        if log is None:
-            return None
-        return log.orderBy(F.col("version").desc()).select("version", "folder").first()
+    def _load(self):
+        if self._state is None:
+            log = self._log()
+            rows = [] if log is None else log.select("version", "batch_id", "folder").collect()
+            latest = max(rows, key=lambda r: r["version"], default=None)
+            self._state = (None if latest is None else int(latest["version"]),
+                           None if latest is None else latest["folder"],
+                           {r["batch_id"] for r in rows})
+        return self._state
 
     def current_version(self) -> int | None:
-        row = self._current()
-        return None if row is None else int(row["version"])
+        return self._load()[0]
 
     def has_batch(self, batch_id: str) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return batch_id in self._load()[2]
 
     def _publish(self, df: DataFrame, batch_id: str) -> int:
         current = self.current_version()
@@ -60,6 +65,7 @@ class KeyedTable:
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         entry = self.spark.createDataFrame([(version, batch_id, folder)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(f"{self.root}/_log")
+        self._state = (version, folder, self._load()[2] | {batch_id})
         return version
 
     # ----- table -----
@@ -78,10 +84,10 @@ class KeyedTable:
         return [F.col(c).cast(types[c]).alias(c) for c in (*self.keys, *self.measures)]
 
     def read(self) -> DataFrame:
-        row = self._current()
-        if row is None:
+        version, folder, _ = self._load()
+        if version is None:
             raise FileNotFoundError(f"no table at {self.root}")
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{row['folder']}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
 
     def add(self, deltas: DataFrame, batch_id: str) -> bool:
         """Add ``deltas``' measures per key; new keys are inserted.
