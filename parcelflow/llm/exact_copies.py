@@ -101,4 +101,4 @@ def exact_copies(spark: SparkSession, docs: DataFrame, keep: str = "smallest") -
     groups = merge_runs(digests, keep)
     return digests.join(groups, ["digest", "size"]).select(
         "doc_id", F.col("best").alias("keep_id"), F.col("copies").alias("group_size"),
-        (F.col("doc_id") == F.col("best")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        F.expr("doc_id <=> best").alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

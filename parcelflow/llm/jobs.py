@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.llm import byte_bpe, exact_copies, near_copies, packing
+from parcelflow.llm import (byte_bpe, exact_copies, language, near_copies, neighbours, packing, personal_data, quality, secrets,
+                            toxicity)
 from parcelflow.sources.tables import read_table
 
 
@@ -34,3 +35,33 @@ def documents_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 2,048."""
     return packing.pack_documents(spark, read_table(spark, data_dir, "documents"), tokenizer_dir())
+
+
+def documents_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled ones."""
+    return toxicity.score_toxicity(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def documents_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from the texts and languages of two thirds of them."""
+    return language.identify_language(spark, read_table(spark, data_dir, "documents"))
+
+
+def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by text, page and both, learned from the labelled ones."""
+    return quality.score_quality(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def documents_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials and keys in every document, each distinct text scanned once."""
+    return secrets.find_secrets(spark, read_table(spark, data_dir, "documents"))
+
+
+def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in every document."""
+    return personal_data.find_personal_data(spark, read_table(spark, data_dir, "documents"))
+
+
+def embeddings_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", count=20)
