@@ -6,9 +6,10 @@ estimate a pair's similarity by counting bits; what may reach the threshold is
 compared on the full shingle sets.
 
 Large groups are never expanded into all pairs.  In a first pass the members of
-a bucket are compared with one of them, picked by hash.  Members that these
-comparisons already connect need no further ones; a second pass compares only
-members of the same bucket that are still in different components.
+a bucket are compared with one of them, picked by hash.  Members that are already
+connected need no further comparisons: later passes only compare members of a
+bucket that are still in different components, first those whose estimate says
+that they are linked, then all that may be.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ from parcelflow.sinks.tables import materialize
 PACKED = 252
 LOW_BITS = 2
 #: Standard errors of the estimate by which a pair may fall short and still be compared in full.
-SLACK = 6
-#: Members of a bucket that may be picked to compare the others with, over all bands.
-PICKS = 3
+SLACK = 4
+#: Picked members that a text is compared with in the first pass, at most; later passes have the rest.
+PICKS = 12
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,8 @@ def signatures(docs: DataFrame, banding: Banding) -> DataFrame:
 STRANGE = 0xA5A5F00DCAFE1234
 
 
-def may_link(banding: Banding) -> Column:
-    """Whether sizes and packed bits of sides ``x`` and ``y`` allow the threshold."""
+def may_link(banding: Banding, least: float) -> Column:
+    """Whether sides ``x`` and ``y`` have sizes that allow the threshold and an estimate of ``least``."""
     words = -(-PACKED // 32)
     differ = " + ".join(
         f"bit_count(((x.packed[{i}] ^ y.packed[{i}]) | shiftrightunsigned(x.packed[{i}] ^ y.packed[{i}], 1))"
@@ -116,7 +117,7 @@ def may_link(banding: Banding) -> Column:
     blind = 2.0 ** -LOW_BITS
     return F.expr(
         f"100 * least(x.n_shingles, y.n_shingles) >= {banding.percent} * greatest(x.n_shingles, y.n_shingles)"
-        f" and (1 - ({differ}) / {PACKED}D - {blind}D) / {1 - blind}D >= {banding.least_estimate}D")
+        f" and (1 - ({differ}) / {PACKED}D - {blind}D) / {1 - blind}D >= {least}D")
 
 
 def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -162,26 +163,31 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
     ones = materialize(spark, ones, scratch_path(spark, "distinct"))
     light = ones.select("doc_id", "n_shingles", "packed")
 
-    in_bucket = ones.select("doc_id", F.posexplode("keys").alias("band", "key"))
-    order = F.struct(F.xxhash64(F.col("band") % PICKS, "doc_id").alias("order"), F.col("doc_id").alias("hub"))
-    hubs = in_bucket.groupBy("key").agg(F.min(order).alias("pick"), F.count("*").alias("members")).where("members > 1")
-    tried = (in_bucket.join(hubs, "key").where("doc_id != pick.hub")
-             .select(F.col("doc_id").alias("a"), F.col("pick.hub").alias("b")).distinct())
+    entries = ones.select("doc_id", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
+    entries = materialize(spark, entries.join(shared, "key", "left_semi"), scratch_path(spark, "buckets"))
+    pick = F.min(F.struct(F.xxhash64("doc_id", F.col("key") % PICKS).alias("order"), F.col("doc_id").alias("hub"))).alias("pick")
+    tried = (entries.join(entries.groupBy("key").agg(pick), "key").where("doc_id != pick.hub")
+             .groupBy(F.col("doc_id").alias("a")).agg(F.collect_set("pick").alias("picks"))
+             .select("a", F.explode(F.slice(F.array_sort("picks"), 1, PICKS)).alias("pick")).select("a", F.col("pick.hub").alias("b")))
     likely = (tried.join(light.alias("x"), F.col("a") == F.col("x.doc_id"))
-              .join(light.alias("y"), F.col("b") == F.col("y.doc_id")).where(may_link(banding)).select("a", "b"))
+              .join(light.alias("y"), F.col("b") == F.col("y.doc_id")).where(may_link(banding, banding.least_estimate)).select("a", "b"))
     links = materialize(spark, confirmed(spark, docs, likely, percent), scratch_path(spark, "confirmed"))
     joined = materialize(spark, components(spark, links), scratch_path(spark, "components"))
 
-    placed = (ones.join(joined, ones.doc_id == joined.id, "left")
-              .select("doc_id", "n_shingles", "packed", F.coalesce("component", "doc_id").alias("component"), F.explode("keys").alias("key")))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = materialize(spark, placed.join(split.select("key"), "key", "left_semi"), scratch_path(spark, "apart"))
-    rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
-                                  & (F.col("x.component") < F.col("y.component")) & may_link(banding))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    more = materialize(spark, confirmed(spark, docs, rest, percent), scratch_path(spark, "confirmed"))
-    if not more.isEmpty():
-        joined = components(spark, links.unionByName(more))
+    for least in (percent / 100, banding.least_estimate):
+        placed = entries.join(joined, entries.doc_id == joined.id, "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        apart = placed.join(split.select("key"), "key", "left_semi").join(light, "doc_id")
+        apart = materialize(spark, apart, scratch_path(spark, "apart"))
+        rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
+                                      & (F.col("x.component") < F.col("y.component")) & may_link(banding, least))
+                .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+        more = materialize(spark, confirmed(spark, docs, rest, percent), scratch_path(spark, "confirmed"))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            joined = materialize(spark, components(spark, links), scratch_path(spark, "components"))
 
     found = same.join(joined, same.one == joined.id, "left").select("digest", F.coalesce("component", "one").alias("group"))
     return (signed.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")
