@@ -119,8 +119,11 @@ def learn(docs: DataFrame, labels: DataFrame, held_out: int | None) -> Classifie
     rows = sample_rows(docs, marked, "quality", PER_CLASS, "source", "lang")
     if not rows:
         return train((np.zeros((0, CLASSES ** 2 + 2)), np.zeros((0, NAMES + 8))), np.zeros(0, int))
-    x = views(pa.array([bytes(r.text) for r in rows], pa.binary()), [r.source for r in rows], [r.lang for r in rows])
-    return train(x, np.array([r.label for r in rows]))
+    seen = []
+    for start in range(0, len(rows), 250):
+        part = rows[start:start + 250]
+        seen.append(views(pa.array([bytes(r.text) for r in part], pa.binary()), [r.source for r in part], [r.lang for r in part]))
+    return train(tuple(np.concatenate(x) for x in zip(*seen)), np.array([r.label for r in rows]))
 
 
 def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, held_out: int = 0) -> DataFrame:

@@ -28,7 +28,7 @@ from parcelflow.llm.learning import fit_logistic, fold, sample_texts, sigmoid
 from parcelflow.llm.shingles import flat_bytes
 
 #: Labelled texts of each class that the machine learns from.
-PER_CLASS = 1500
+PER_CLASS = 1000
 LANDMARKS = 256
 #: Steps from the first to the second and third letter of a triple, and the factor per skipped letter.
 STEPS = [(1, 1), (1, 2), (2, 1), (1, 3), (3, 1), (2, 2)]
@@ -206,7 +206,8 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Machine:
         positive = [every[i] for i in worst if toxic[text[i]] and scores[i] > 0]
         negative += [every[i] for i in worst if not toxic[text[i]] and scores[i] > -1]
     machine = Machine(table, constant, np.zeros(3))
-    return Machine(table, constant, fit_logistic(machine.decide(pa.array(texts, pa.binary())), toxic, ridge=0.1))
+    decided = [machine.decide(pa.array(texts[i:i + 250], pa.binary())) for i in range(0, len(texts), 250)]
+    return Machine(table, constant, fit_logistic(np.concatenate(decided), toxic, ridge=0.1))
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, held_out: int = 0) -> DataFrame:
