@@ -3,8 +3,8 @@
 ``value`` is standard padded base64 of a big-endian two's-complement
 integer n; the number is n x 10^-scale.  Decoding is done with built-in
 expressions: up to seven bytes fit a signed 64-bit integer directly, longer
-values are folded byte by byte in DECIMAL(38,0), which is exact to 38 digits
-and null beyond.  The legacy "raw" encoding reads the UTF-8 bytes of the
+values are folded byte by byte, exact to 68 digits, and the scale is applied
+before the result must fit its type.  The legacy "raw" encoding reads the UTF-8 bytes of the
 value text itself instead of decoding base64.
 
 The expressions are written as Spark SQL text over column names, so a whole
@@ -50,12 +50,12 @@ BYTE_WIDTH_MODULI = ("256", "65536", "16777216", "4294967296", "1099511627776",
 
 
 def twos_complement_sql(data: str) -> str:
-    """SQL: big-endian two's-complement integer of a binary, as DECIMAL(38,0).
+    """SQL: big-endian two's-complement integer of a binary, as decimal digits with a sign.
 
-    Null for empty or null input and for values beyond 38 digits.  Up to 8
-    bytes ``conv`` gives the unsigned value exactly, and 2^(8n) is taken off
-    when the sign bit is set.  Longer values are folded byte by byte from -1
-    (negative) or 0, so sign-extension bytes stay exact.
+    Null for empty or null input and beyond 68 digits.  Up to 8 bytes ``conv``
+    gives the unsigned value exactly, and 2^(8n) is taken off when the sign bit
+    is set.  Longer values are folded byte by byte into two parts of at most 38
+    and 30 digits, a negative one from its inverted bytes.
     """
     h = f"hex({data})"
     n = f"octet_length({data})"
@@ -64,19 +64,26 @@ def twos_complement_sql(data: str) -> str:
     small = (f"CAST(CAST(conv({h}, 16, 10) AS DECIMAL(38,0)) - "
              f"CASE WHEN {negative} THEN CAST(CASE {n} {moduli} END AS DECIMAL(38,0)) "
              f"ELSE 0BD END AS DECIMAL(38,0))")
-    large = (f"aggregate(sequence(0, {n} - 1), "
-             f"CAST(CASE WHEN {negative} THEN -1 ELSE 0 END AS DECIMAL(38,0)), "
-             f"(acc, i) -> CAST(try_add(try_multiply(acc, 256), "
-             f"CAST(conv(substr({h}, i * 2 + 1, 2), 16, 10) AS INT)) AS DECIMAL(38,0)))")
-    return f"(CASE WHEN {n} > 8 THEN {large} WHEN {n} > 0 THEN {small} END)"
+    byte = f"CAST(conv(substr({h}, i * 2 + 1, 2), 16, 10) AS INT)"
+    low = (f"(acc.low * 256BD + (CASE WHEN {negative} THEN 255 - {byte} ELSE {byte} END) "
+           f"+ (CASE WHEN {negative} AND i = {n} - 1 THEN 1 ELSE 0 END))")
+    limit = "1" + "0" * 30 + "BD"
+    large = (f"aggregate(sequence(0, {n} - 1), named_struct('high', CAST(0 AS DECIMAL(38,0)), 'low', CAST(0 AS DECIMAL(30,0))), "
+             f"(acc, i) -> named_struct("
+             f"'high', CAST(try_add(try_multiply(acc.high, 256), CAST({low} div {limit} AS INT)) AS DECIMAL(38,0)), "
+             f"'low', CAST({low} % {limit} AS DECIMAL(30,0))), "
+             f"acc -> concat(CASE WHEN {negative} THEN '-' ELSE '' END, CAST(acc.high AS STRING), lpad(CAST(acc.low AS STRING), 30, '0')))")
+    return f"(CASE WHEN {n} > 8 THEN {large} WHEN {n} > 0 THEN CAST({small} AS STRING) END)"
 
 
 def decode_variable_scale_sql(scale: str, value: str, encoding: str = "base64",
                               dtype: str = DECIMAL_TYPE) -> str:
-    """SQL: n x 10^-scale rounded half away from zero; null when unusable or too large."""
+    """SQL: n x 10^-scale rounded half away from zero; null when unusable or too large.
+
+    Scales beyond -100 and 200 act as these do, as n has 68 digits at most.
+    """
     n = twos_complement_sql(value_bytes_sql(value, encoding))
-    return (f"try_cast(concat(CAST({n} AS STRING), 'E', CAST(-{scale} AS STRING)) "
-            f"AS {dtype})")
+    return f"try_cast(concat({n}, 'E', if({scale} IS NULL, NULL, CAST(-greatest(-100, least(200, {scale})) AS STRING))) AS {dtype})"
 
 
 def decode_variable_scale(scale: str, value: str, encoding: str = "base64",

@@ -17,16 +17,3 @@ def computed_once(df: DataFrame) -> DataFrame:
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    A small Parquet file is one split per row group, so CPU-heavy work on it
-    (such as parsing JSON) would run on a few cores.  Inputs that already
-    have enough splits, as any large input does, are returned unchanged and
-    cost no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -17,27 +17,20 @@ def resent_messages(records: DataFrame) -> DataFrame:
 
     Values are grouped by their SHA-256, so shuffles move a 64-character
     digest instead of the message.  Read-twice copies at one position count
-    once.  One hash aggregation over all positions finds the re-sent digests
-    and their time range; the first position is then looked up among the
-    (few) re-sent positions only.
+    once.  One aggregation finds the copies, their time range and the first
+    position, so a value re-sent very often leaves each task as one row.
     """
     positions = (records.where(F.col("value").isNotNull())
                  .select(*POSITION, "timestamp", F.sha2(F.col("value"), 256).alias("value_sha256"))
                  .distinct())
-    resent = (positions.groupBy("value_sha256")
-              .agg(F.count(F.lit(1)).cast("bigint").alias("copies"),
-                   F.min("timestamp").alias("first_timestamp"),
-                   F.max("timestamp").alias("last_timestamp"))
-              .where(F.col("copies") >= 2))
-    first = (positions.join(resent, "value_sha256", "inner")
-             .where(F.col("timestamp") == F.col("first_timestamp"))
-             .groupBy("value_sha256")
-             .agg(F.min(F.struct("partition", "offset")).alias("first")))
-    return (resent.join(first, "value_sha256", "inner")
-            .select("value_sha256", "copies",
-                    F.col("first.partition").alias("first_partition"),
+    return (positions.groupBy("value_sha256")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("copies"),
+                 F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+                 F.max("timestamp").alias("last_timestamp"))
+            .where(F.col("copies") >= 2)
+            .select("value_sha256", "copies", F.col("first.partition").alias("first_partition"),
                     F.col("first.offset").alias("first_offset"),
-                    "first_timestamp", "last_timestamp"))
+                    F.col("first.timestamp").alias("first_timestamp"), "last_timestamp"))
 
 
 def late_records(records: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.operators import cdc, revenue, shipments, topic_audit
-from parcelflow.operators.common import spread
 from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize, write_table
 from parcelflow.sources.tables import read_table
@@ -32,8 +31,8 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
-    """Parse raw records and keep one per position; small inputs are spread first."""
-    return cdc.distinct_records(cdc.parse_records(spread(records)))
+    """Parse raw records and keep one per position."""
+    return cdc.distinct_records(cdc.parse_records(records))
 
 
 def assessed_records(records: DataFrame, vat_encoding: str = "base64") -> DataFrame:

@@ -36,11 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir`` (the cluster's shared
     folder) or the checkpoint folder already set on the Spark context.  Only
-    when neither exists, as in local runs and tests, a fresh local folder is
-    registered as the context's checkpoint folder.
+    when neither exists and everything runs on this machine, a fresh local folder
+    is registered as the context's checkpoint folder; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="parcelflow-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -6,7 +6,9 @@ version becomes current only when a row ``(version, batch_id, folder)`` is
 appended to the log table ``_log``, which Spark's file commit protocol makes
 atomic.  A batch id already in the log is skipped, so replaying a
 micro-batch after a failure changes nothing, and a crash before the log
-append leaves the previous version current.  Readers always see one whole
+append leaves the previous version current.  Batch ids of streams name the
+query too, as numbers start again with each checkpoint; reading a topic again
+under a new checkpoint therefore adds everything again and needs a new table.  Readers always see one whole
 version.
 
 Only Spark reads and writes are used, so the table lives in any shared file
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +42,9 @@ class KeyedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _load(self):

@@ -26,12 +26,14 @@ POSITION = ["topic", "partition", "offset"]
 
 
 def subscribe_kafka(spark: SparkSession, servers: str, topic: str,
-                    starting_offsets: str = "latest", stream: bool = True,
+                    starting_offsets: str | None = None, stream: bool = True,
                     options: dict | None = None) -> DataFrame:
     """Subscribe to ``topic``; a stream, or a bounded batch up to the latest offsets.
 
-    Needs the Spark Kafka connector on the classpath.
+    Starts at the latest offsets as a stream and at the earliest as a batch,
+    unless told otherwise.  Needs the Spark Kafka connector on the classpath.
     """
+    starting_offsets = starting_offsets or ("latest" if stream else "earliest")
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", starting_offsets))

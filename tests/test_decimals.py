@@ -50,3 +50,19 @@ def test_agrees_with_int_from_bytes(spark, items):
             assert value is None
         else:
             assert value == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(-10 ** 60, 10 ** 60), min_size=10, max_size=10))
+def test_long_integers(spark, numbers):
+    rows = [(base64.b64encode(n.to_bytes(27, "big", signed=True)).decode(), 30) for n in numbers]
+    wide = decimal.Context(prec=100)
+    assert decode(spark, rows) == [Decimal(n).scaleb(-30, context=wide).quantize(
+        Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP, context=wide) for n in numbers]
+
+
+def test_scale_counts_before_the_limit(spark):
+    long = base64.b64encode((10 ** 39).to_bytes(17, "big", signed=True)).decode()
+    below = base64.b64encode((-10 ** 39).to_bytes(17, "big", signed=True)).decode()
+    assert decode(spark, [(long, 10), (below, 10), (long, 0), ("AQ==", -2 ** 31), ("AQ==", 2 ** 31 - 1)]) == [
+        Decimal(10) ** 29, -Decimal(10) ** 29, None, None, Decimal(0)]

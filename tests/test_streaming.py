@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators import cdc
@@ -85,3 +87,33 @@ def test_replayed_batch_does_not_double(spark, scratch):
     table.add(rows, "0")
     table.add(rows, "0")
     assert [(r.shipment_count) for r in table.read().collect()] == [1]
+
+
+def test_two_queries_load_one_keyed_table(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    table = KeyedTable(spark, f"{root}/table", ["k"], ["n"], "k string, n bigint")
+    table.create()
+    for query in ("one", "two", "one"):
+        folder = f"{root}/{query}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/metadata", "w") as out:
+            out.write('{"id":"%s"}' % query)
+        table.add(spark.createDataFrame([(query, 1)], "k string, n bigint"), rs.BatchNames(spark, folder)(0))
+    assert sorted(map(tuple, table.read().collect())) == [("one", 1), ("two", 1)]
+
+
+def test_whole_batches_are_printed(capsys):
+    from pyspark.sql import Row
+
+    rs.print_rows(Row(n=i, text="x" * 300) for i in range(1500))
+    assert capsys.readouterr().out.count("x" * 300 + "'") == 1500
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from parcelflow.session import checkpoint_root
+
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
