@@ -34,14 +34,18 @@ from parcelflow.operators.common import computed_once
 
 POSITION = ["topic", "partition", "offset"]
 
-# The report fields of one row image; every other image field is skipped.
+# The report fields of one row image, as text: a field of another type than expected costs
+# its own value, not the record.  Every other image field is skipped.
 IMAGE_TYPE = (
-    "struct<id_phieugui:bigint,ma_khgui:string,ngay_nhap_may:string,tong_tien:bigint,"
-    "tong_vat:struct<scale:int,value:string>>"
+    "struct<id_phieugui:string,ma_khgui:string,ngay_nhap_may:string,tong_tien:string,"
+    "tong_vat:struct<scale:string,value:string>>"
 )
+# Each value is read as the first member of an object whose second member follows it, so that
+# whatever trails the JSON document makes the object invalid or hides the second member.
 ENVELOPE_SCHEMA = (
-    f"payload struct<before:{IMAGE_TYPE},after:{IMAGE_TYPE},op:string>, _corrupt_record string"
+    f"message struct<payload:struct<before:{IMAGE_TYPE},after:{IMAGE_TYPE},op:string>>, whole string"
 )
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 SIDES = ("before", "after")
 
@@ -52,32 +56,38 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``parsed`` is true when the value is UTF-8 JSON with an object at
     ``payload``.  Per side: ``has_<side>`` (image is an object),
     ``<side>_shipment_id``, ``<side>_customer``, ``<side>_entry_text``,
-    ``<side>_gross``, ``<side>_has_vat``, ``<side>_vat_scale``,
-    ``<side>_vat_value``.  Tombstones (null values) are kept with
+    ``<side>_gross``, ``<side>_has_vat`` (VAT is an object), ``<side>_vat_scale``,
+    ``<side>_vat_value``, ``<side>_vat_odd`` (VAT is neither an object nor
+    null).  Numbers may be sent as text; what is no number is null.  Tombstones (null values) are kept with
     ``tombstone`` true and ``parsed`` false.
     """
+    text = F.col("value").cast("string")
     staged = records.select(
         *POSITION, "timestamp",
         F.col("value").isNull().alias("tombstone"),
-        F.is_valid_utf8(F.col("value").cast("string")).alias("_utf8"),
-        F.from_json(F.col("value").cast("string"), ENVELOPE_SCHEMA).alias("_env"),
+        text.alias("_text"),
+        F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"whole":true}')),
+                    ENVELOPE_SCHEMA, STRICT_JSON).alias("_env"),
     )
-    parsed = ("(coalesce(_utf8, false) AND _env.payload IS NOT NULL "
-              "AND _env._corrupt_record IS NULL)")
+    parsed = ("(coalesce(_env.whole = 'true', false) AND _env.message.payload IS NOT NULL "
+              "AND is_valid_utf8(_text))")
     exprs = [*POSITION, "timestamp", "tombstone", f"{parsed} AS parsed",
-             f"CASE WHEN {parsed} THEN _env.payload.op END AS op"]
+             f"CASE WHEN {parsed} THEN _env.message.payload.op END AS op"]
     for side in SIDES:
-        img = f"_env.payload.{side}"
+        img = f"_env.message.payload.{side}"
         present = f"({parsed} AND {img} IS NOT NULL)"
         exprs += [
             f"{present} AS has_{side}",
-            f"CASE WHEN {present} THEN {img}.id_phieugui END AS {side}_shipment_id",
+            f"CASE WHEN {present} THEN try_cast({img}.id_phieugui AS BIGINT) END AS {side}_shipment_id",
             f"CASE WHEN {present} THEN {img}.ma_khgui END AS {side}_customer",
             f"CASE WHEN {present} THEN {img}.ngay_nhap_may END AS {side}_entry_text",
-            f"CASE WHEN {present} THEN {img}.tong_tien END AS {side}_gross",
+            f"CASE WHEN {present} THEN try_cast(try_cast({img}.tong_tien AS {DECIMAL_TYPE}) AS BIGINT) END AS {side}_gross",
             f"({present} AND {img}.tong_vat IS NOT NULL) AS {side}_has_vat",
-            f"CASE WHEN {present} THEN {img}.tong_vat.scale END AS {side}_vat_scale",
+            f"CASE WHEN {present} THEN try_cast({img}.tong_vat.scale AS INT) END AS {side}_vat_scale",
             f"CASE WHEN {present} THEN {img}.tong_vat.value END AS {side}_vat_value",
+            f"CASE WHEN {present} AND {img}.tong_vat IS NULL "
+            f"THEN get_json_object(_text, '$.payload.{side}.tong_vat') IS NOT NULL ELSE false END "
+            f"AS {side}_vat_odd",
         ]
     return staged.selectExpr(*exprs)
 
@@ -110,7 +120,7 @@ def classify_changes(parsed: DataFrame) -> DataFrame:
 
 
 def _vat_usable_sql(side: str) -> str:
-    return (f"(NOT {side}_has_vat OR ({side}_vat_scale IS NOT NULL "
+    return (f"(NOT ({side}_has_vat OR {side}_vat_odd) OR ({side}_vat_scale IS NOT NULL "
             f"AND coalesce({is_padded_base64_sql(f'{side}_vat_value')}, false)))")
 
 

@@ -114,3 +114,30 @@ def test_customer_code_anomalies(spark):
            for r in customer_code_anomalies(deltas).collect()}
     assert got == {"KH1 ": ("KH1", "padded", 1, 1), "kh1": ("KH1", "lower_case", 1, -1),
                    "O'NEIL": ("O'NEIL", "quote", 1, 1), "X" * 37: ("X" * 37, "too_long", 1, 1)}
+
+
+def test_only_whole_json_documents_parse(spark):
+    # Made-up messages: odd but valid JSON is read, anything else is refused.
+    good = message(after=image(gross=5, vat_cents=0), op="c").decode()
+    vat_text = good[good.index('"tong_vat": ') + 12:good.index("}", good.index('"tong_vat": ')) + 1]
+    cases = [
+        (good, None), (f"  {good}\n", None), (f"{good} x", "bad_json"), (good + good, "bad_json"),
+        (f"{good},{good}", "bad_json"), (good + "]", "bad_json"), (good + "}", "bad_json"), (good[:-1], "bad_json"),
+        (f"[{good}]", "bad_json"), (good.replace('"', "'"), "bad_json"), ("", "bad_json"), ("null", "bad_json"),
+        ('{"payload": "text"}', "bad_json"), ('{"payload": []}', "bad_json"), ('{"payload": {}}', "no_image"),
+        (good.replace('"tong_tien": 5', '"tong_tien": NaN'), "bad_json"),
+        (good.replace('"tong_tien": 5', '"tong_tien": "5"'), None),
+        (good.replace('"tong_tien": 5', '"tong_tien": 5.0'), None),
+        (good.replace('"id_phieugui": 1', '"id_phieugui": "one"'), None),
+        (good.replace('"before": null', '"before": "text"'), None),
+        (good.replace(vat_text, '"text"'), "bad_vat"), (good.replace(vat_text, "7"), "bad_vat"),
+        (good.replace(vat_text, "null"), None), (good.replace(vat_text, "{}"), "bad_vat"),
+    ]
+    rows = assessed_records(topic(spark, [record(text.encode(), offset=n) for n, (text, _) in enumerate(cases)])).collect()
+    assert {cases[r.offset][0]: r.reason for r in rows} == dict(cases)
+    assert {r.after_net for r in rows if r.reason is None} == {Decimal(5)}
+
+
+def test_messages_are_parsed_once(spark):
+    plan = cdc.signed_deltas(assessed_records(topic(spark, [record(message(after=image(), op="c"))])))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
