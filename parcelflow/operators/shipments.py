@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.decimals import DECIMAL_TYPE
 from parcelflow.operators.cdc import accepted
 
 
+def _replayed(assessed: DataFrame) -> DataFrame:
+    """Accepted records that name their shipment, with its ``shipment_id``."""
+    return accepted(assessed).withColumn(
+        "shipment_id",
+        F.when(F.col("change_type") == "delete", F.col("before_shipment_id"))
+        .otherwise(F.col("after_shipment_id"))).where(F.col("shipment_id").isNotNull())
+
+
 def current_shipments(assessed: DataFrame) -> DataFrame:
     """Latest state of every shipment whose last accepted record is not a delete.
 
@@ -17,12 +25,8 @@ def current_shipments(assessed: DataFrame) -> DataFrame:
     keeps a running maximum of (offset, image); no window sort is needed and
     no group is ever collected.
     """
-    ok = accepted(assessed).withColumn(
-        "shipment_id",
-        F.when(F.col("change_type") == "delete", F.col("before_shipment_id"))
-        .otherwise(F.col("after_shipment_id")))
     latest = (
-        ok.where(F.col("shipment_id").isNotNull())
+        _replayed(assessed)
         .groupBy("shipment_id")
         .agg(
             F.count(F.lit(1)).alias("changes"),
@@ -46,6 +50,30 @@ def current_shipments(assessed: DataFrame) -> DataFrame:
                     F.col("changes").cast("bigint").alias("changes")))
 
 
+def shipment_history(assessed: DataFrame) -> DataFrame:
+    """One row per version of a shipment: a run of records that leave the same state.
+
+    Only records that change the state are numbered; each ends the version
+    before it, and a delete begins none.  A shipment has a handful of records,
+    so its window is small.
+    """
+    in_order = Window.partitionBy("shipment_id").orderBy("offset", "partition")
+    state = F.when(F.col("change_type") != "delete", F.struct(
+        F.col("after_customer").alias("customer_id"), F.col("after_entry_date").alias("entry_date"),
+        F.coalesce("after_gross", F.lit(0)).cast("bigint").alias("gross"),
+        F.coalesce("after_vat", F.lit(0)).cast(DECIMAL_TYPE).alias("vat"), F.col("after_net").alias("net")))
+    return (_replayed(assessed)
+            .select("shipment_id", "offset", "partition", "timestamp", state.alias("state"))
+            .withColumn("previous", F.lag("state").over(in_order))
+            .where(~F.col("state").eqNullSafe(F.col("previous")))
+            .select("shipment_id", "state", F.count("state").over(in_order).cast("int").alias("version"),
+                    F.col("offset").alias("from_offset"), F.col("timestamp").alias("valid_from"),
+                    F.lead("offset").over(in_order).alias("to_offset"),
+                    F.lead("timestamp").over(in_order).alias("valid_to"))
+            .where(F.col("state").isNotNull())
+            .select("shipment_id", "version", "state.*", "from_offset", "valid_from", "to_offset", "valid_to"))
+
+
 def _accepted_updates(assessed: DataFrame) -> DataFrame:
     return accepted(assessed).where(F.col("change_type") == "update")
 

@@ -15,7 +15,7 @@ from parcelflow.operators import cdc, revenue, shipments, topic_audit
 from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize, write_table
 from parcelflow.sources.tables import read_table
-from parcelflow.sources.topic import RECORD_COLUMNS, read_stored_topic, topic_table
+from parcelflow.sources.topic import RECORD_COLUMNS, read_stored_topic, subscribe_kafka, topic_table
 
 TOPIC = "waybill_changes"
 
@@ -124,6 +124,22 @@ def cdc_current_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments.current_shipments(_assessed(spark, data_dir))
 
 
+def cdc_shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state a shipment has had, with the records that began and ended it."""
+    return shipments.shipment_history(_assessed(spark, data_dir))
+
+
+def cdc_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and entry dates whose summed report differs from the shipments' current state."""
+    staged = materialize(spark, _assessed(spark, data_dir), scratch_path(spark, "assessed"))
+    return revenue.report_drift(cdc.signed_deltas(staged), shipments.current_shipments(staged))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first shipment, and how many still ship in later months."""
+    return revenue.customer_retention(cdc_current_shipments(spark, data_dir))
+
+
 def cdc_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates that move a shipment to another customer or entry date."""
     return shipments.key_changes(_assessed(spark, data_dir))
@@ -177,8 +193,14 @@ def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFra
     return revenue.approx_daily_active_customers(_deltas(spark, data_dir))
 
 
-def source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic read from its earliest to its last offset, one row per position."""
+def source_kafka(spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "ops.waybills",
+                 starting_offsets: str = "earliest") -> DataFrame:
+    """Topic records up to the latest offset, one row per position.
+
+    With ``servers``, the live ``topic`` from ``starting_offsets``; otherwise its stored copy.
+    """
+    if servers:
+        return subscribe_kafka(spark, servers, topic, starting_offsets, stream=False)
     return read_stored_topic(spark, topic_table(data_dir, TOPIC))
 
 

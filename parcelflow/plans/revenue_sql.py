@@ -221,6 +221,57 @@ SELECT shipment_id, a_customer AS customer_id, a_date AS entry_date,
 FROM ranked WHERE rn = 1 AND change_type <> 'delete'
 """
 
+CDC_SHIPMENT_HISTORY = f"""WITH {judged_records()},
+replayed AS (
+    SELECT CASE WHEN change_type = 'delete' THEN b_id ELSE a_id END AS shipment_id, "offset", "timestamp",
+           CASE WHEN change_type = 'delete' THEN 'deleted'
+                ELSE concat_ws(chr(31), a_customer, a_date, coalesce(a_gross, 0), coalesce(a_vat, 0), a_net) END AS state,
+           a_customer, a_date, a_gross, a_vat, a_net
+    FROM judged WHERE reason IS NULL
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY "offset") AS n
+    FROM replayed WHERE shipment_id IS NOT NULL
+), begun AS (
+    SELECT r.* FROM numbered r LEFT JOIN numbered p ON p.shipment_id = r.shipment_id AND p.n = r.n - 1
+    WHERE r.state <> 'deleted' AND (p.state IS NULL OR p.state <> r.state)
+), ended AS (
+    SELECT b.shipment_id, b.n, min(l.n) AS end_n
+    FROM begun b JOIN numbered l ON l.shipment_id = b.shipment_id AND l.n > b.n AND l.state <> b.state
+    GROUP BY ALL
+)
+SELECT b.shipment_id, CAST(row_number() OVER (PARTITION BY b.shipment_id ORDER BY b.n) AS INTEGER) AS version,
+       b.a_customer AS customer_id, b.a_date AS entry_date, coalesce(b.a_gross, 0) AS gross,
+       CAST(coalesce(b.a_vat, 0) AS DECIMAL(38,6)) AS vat, CAST(b.a_net AS DECIMAL(38,6)) AS net,
+       b."offset" AS from_offset, b."timestamp" AS valid_from, l."offset" AS to_offset, l."timestamp" AS valid_to
+FROM begun b LEFT JOIN ended e ON e.shipment_id = b.shipment_id AND e.n = b.n
+LEFT JOIN numbered l ON l.shipment_id = e.shipment_id AND l.n = e.end_n
+"""
+
+CDC_REPORT_RECONCILIATION = f"""
+SELECT customer_id, entry_date, coalesce(r.n, 0) AS reported_count, coalesce(c.n, 0) AS current_count,
+       coalesce(r.n, 0) - coalesce(c.n, 0) AS count_drift,
+       coalesce(r.net, 0) AS reported_revenue, coalesce(c.net, 0) AS current_revenue,
+       coalesce(r.net, 0) - coalesce(c.net, 0) AS revenue_drift
+FROM (SELECT customer_id, entry_date, shipment_count AS n, net_revenue AS net FROM ({CDC_CUSTOMER_DAILY_TOTALS})) r
+FULL JOIN (SELECT customer_id, entry_date, count(*) AS n, sum(net) AS net
+           FROM ({CDC_CURRENT_SHIPMENTS}) GROUP BY ALL) c USING (customer_id, entry_date)
+WHERE coalesce(r.n, 0) <> coalesce(c.n, 0) OR coalesce(r.net, 0) <> coalesce(c.net, 0)
+"""
+
+CUSTOMER_RETENTION = f"""WITH shipped AS (
+    SELECT customer_id, left(entry_date, 7) AS active_month, net FROM ({CDC_CURRENT_SHIPMENTS})
+), firsts AS (
+    SELECT customer_id, min(active_month) AS cohort_month FROM shipped GROUP BY ALL
+), sizes AS (
+    SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY ALL
+)
+SELECT cohort_month, active_month,
+       CAST(date_diff('month', CAST(cohort_month || '-01' AS DATE), CAST(active_month || '-01' AS DATE)) AS INTEGER)
+           AS months_since,
+       cohort_size, count(DISTINCT customer_id) AS customers, count(*) AS shipments, sum(net) AS net_revenue
+FROM shipped JOIN firsts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY ALL
+"""
+
 CDC_OP_MIX_DAILY = f"""WITH {judged_records()},
 kinds AS (
     SELECT "timestamp", 'tombstone' AS kind FROM records WHERE value IS NULL
