@@ -6,7 +6,7 @@ import pytest
 
 from parcelflow.llm.components import components
 from parcelflow.llm.exact_copies import exact_copies
-from parcelflow.llm.near_copies import near_copies
+from parcelflow.llm.near_copies import marked, near_copies
 
 SCHEMA = "doc_id long, text string, digest string, component long"
 
@@ -85,3 +85,12 @@ def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_copies(spark, docs).count() == 0
     assert near_copies(spark, docs).count() == 0
+
+
+def test_marked_rows_hold_all_wanted_ids_and_few_others(spark):
+    docs = spark.range(0, 20000).selectExpr("id - 5000 AS doc_id", "'x' AS text")
+    wanted = spark.range(0, 3000).selectExpr("id * 7 - 5000 AS doc_id").where("doc_id < 15000")
+    found = marked(docs, wanted)
+    assert found.columns == ["doc_id", "text"]
+    assert wanted.join(found, "doc_id", "left_anti").isEmpty()
+    assert wanted.count() - 1 <= found.count() < wanted.count() + 50
