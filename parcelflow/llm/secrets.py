@@ -15,13 +15,19 @@ from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize
 
 #: Raise when a rule changes, so that known blobs are scanned again.
-RULES_VERSION = 1
+RULES_VERSION = 2
+#: What follows the first line of a private key: all up to its last line, or if that is missing, the lines of
+#: base64 (and long runs of it within a line).  Line ends may be written as ``\n``, as in JSON.
+KEY_BODY = (r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+            r"|(?:(?:\s|\\[rn])*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+            r"(?:(?:\s|\\[rn])*+[A-Za-z0-9+/]{40,}+=*+(?:\x20(?![A-Za-z0-9+/]{40})[A-Za-z+/]*+[0-9=][A-Za-z0-9+/=]*+)?+"
+            r"|\x20*+(?:[\r\n]|\\[rn])(?:\s|\\[rn])*+[A-Za-z0-9+/]++=*+(?=[\x20\t]*+(?:[\r\n\\\x22\x27]|\z)))*+)")
 #: kind: (pattern, group whose length counts, least length).  A match ends where the next search begins.
 RULES = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
-    "pem": (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    "pem": (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----" + KEY_BODY, 0, 1),
 }
 BASE_KINDS = ("assign", "access", "hex")
 SPAN = "struct<start:int,kind:int,end:int>"
