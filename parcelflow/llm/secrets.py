@@ -81,12 +81,13 @@ def scan_versions(spark: SparkSession, versions: DataFrame,
     content = F.coalesce("content", F.lit(""))
     named = versions.select("path", F.sha2(content, 256).alias("blob"))
     named = materialize(spark, named, scratch_path(spark, "blobs"))
-    unseen = named.groupBy("blob").agg(F.min("path").alias("path"))
+    unseen = named.groupBy("blob").agg(F.min("path").alias("scanned"))
     if ledger is not None:
         known = ledger.where(F.col("rules_version") == RULES_VERSION)
         unseen = unseen.join(known.select("blob"), "blob", "left_anti")
-    once = (versions.select("path", content.alias("content"))
-            .join(unseen.hint("shuffle_hash"), "path").where(F.sha2("content", 256) == F.col("blob")))
+    # the blob is part of the key, so that versions without a path are spread as well
+    texts = versions.select("path", content.alias("content"), F.sha2(content, 256).alias("digest"))
+    once = texts.join(unseen.hint("shuffle_hash"), texts.path.eqNullSafe(unseen.scanned) & (texts.digest == unseen.blob))
     scanned = once.select("blob", F.lit(RULES_VERSION).alias("rules_version"), find_spans("content").alias("spans"))
     scanned = materialize(spark, scanned, scratch_path(spark, "scanned")).dropDuplicates(["blob"])
     if ledger is not None:
@@ -115,7 +116,7 @@ def redact(spark: SparkSession, docs: DataFrame, mark: str = "[secret]") -> Data
     found, _ = scan_versions(spark, docs.select(F.col("doc_id").alias("path"), F.col("text").alias("content")))
     hits = found.where(F.size("spans") > 0).select(
         F.col("path").alias("_path"), F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).distinct()
-    joined = docs.join(hits, (docs.doc_id == hits._path) & (F.sha2(docs.text, 256) == hits._blob), "left")
+    joined = docs.join(hits, docs.doc_id.eqNullSafe(hits._path) & (F.sha2(docs.text, 256) == hits._blob), "left")
     clean = F.expr(f"""
         if(_spans is null, text,
            aggregate(_spans, named_struct('at', 0, 'out', ''),
