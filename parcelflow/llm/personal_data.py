@@ -34,6 +34,9 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 PIECE = re.compile(r"\+?[0-9@]\S*")
 SOME = re.compile("[0-9@]")
+#: Groups of digits that may belong to one number.
+GROUPS = re.compile(r"[0-9]+(?:[\x20().-]+[0-9]+)*")
+GROUP = re.compile("[0-9]+")
 
 Span = tuple[int, int, int]
 
@@ -80,10 +83,34 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def repeats(text: str, spans: list[Span]) -> list[Span]:
+    """Where the digits of a card or phone number among the spans stand again, however they are grouped (kind -1)."""
+    known = {digits_of(text[s:e]) for s, k, e in spans if KINDS[k] in ("card", "phone")}
+    if not known:
+        return []
+    longest, found, at = max(map(len, known)), [], 0
+    for start, end in [*((s, e) for s, _, e in sorted(spans)), (len(text), len(text))]:
+        for run in GROUPS.finditer(text, at, max(at, start)):
+            groups = [m.span() for m in GROUP.finditer(text, *run.span())]
+            i = 0
+            while i < len(groups):
+                digits, j = "", i
+                while j < len(groups) and len(digits) + groups[j][1] - groups[j][0] <= longest:
+                    digits += text[slice(*groups[j])]
+                    j += 1
+                    if digits in known:
+                        found.append((groups[i][0], -1, groups[j - 1][1]))
+                        i = j - 1
+                        break
+                i += 1
+        at = max(at, end)
+    return found
+
+
 def pieces(text: str, spans: list[Span]) -> list[Span]:
-    """The given spans and all other pieces with a digit or ``@`` (kind -1), in order."""
+    """The given spans, their repeats and all other pieces with a digit or ``@`` (kind -1), in order."""
     others, k, at = [], 0, 0
-    ordered = sorted(spans)
+    ordered = sorted(spans + repeats(text, spans))
     while match := PIECE.search(text, at):
         start, end = match.span()
         while k < len(ordered) and ordered[k][2] <= start:
@@ -205,11 +232,17 @@ def render(spans: list[Span]) -> str:
 
 
 def train_field(docs: DataFrame, sample: int = SAMPLE) -> Field:
-    """Train on pieces of a bounded sample of documents, labelled by the patterns."""
+    """Train on pieces of a bounded sample of documents, labelled by the patterns.
+
+    Repeats of known numbers are left out: the patterns miss them, so they would
+    teach the field that a number's repeat is none.
+    """
     def examples(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         rows = defaultdict(list)
         for text in texts(batch):
-            units = pieces(text, pattern_spans(text))[:500]
+            base = pattern_spans(text)
+            again = set(repeats(text, base))
+            units = [unit for unit in pieces(text, base) if unit not in again][:500]
             if units:
                 x, chain, skips = graph(text, units)
                 for name, value in (("x", x), ("chain", chain), ("skips", skips)):

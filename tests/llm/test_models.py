@@ -131,6 +131,17 @@ def test_repeated_numbers_share_a_label():
     assert (31, 3, 45) in personal_data.all_spans(field, text, base)
 
 
+def test_repeated_numbers_are_found_however_they_are_grouped(spark):
+    # invented numbers
+    texts = [f"order {i} of 2019: call +1 (042) 555-{1000 + i} now, or 1 (042) 555-{1000 + i} 12 times" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for field in (personal_data.Field(), personal_data.train_field(docs)):
+        for number in ("1 (042) 555-7845", "1 042 555 7845", "1.042.555.7845", "10425557845"):
+            text = f"call +1 (042) 555-7845 now, or {number} 12 times in 2019"
+            base = personal_data.pattern_spans(text)
+            assert personal_data.all_spans(field, text, base) == [(5, 3, 22), (31, 3, 31 + len(number))]
+
+
 def test_folds_follow_the_checksum(spark):
     ids = spark.range(200).selectExpr("id as doc_id")
     found = ids.select("doc_id", language.fold(5).alias("fold")).collect()
