@@ -18,27 +18,38 @@ from parcelflow.llm.batches import slices
 from parcelflow.llm.learning import fold, sample_texts
 from parcelflow.llm.shingles import flat_bytes
 
-#: Labelled texts of each language that the network learns from.
+#: Labelled texts of each language that the network learns from, unless there are over a hundred languages.
 PER_CLASS = 600
 WINDOW = 48
 HIDDEN = 8
 STEPS, ROWS, RATE = 160, 384, 0.03
-#: Bytes that run through the network at once.
+#: Bytes of text handled at once, and probabilities held at once, however many languages there are.
 SLICE = 768 << 10
+HELD = 4 << 20
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
 
-def windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes by place and window (0 past a text's end), each window's size, and each text's number of windows."""
+def cut(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, each window's first place in them and its size, and each text's number of windows."""
     data, offsets = flat_bytes(column)
     size = np.diff(offsets)
     count = -(-size // WINDOW)
     begin = np.repeat(offsets[:-1], count) + WINDOW * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
-    used = np.minimum(np.repeat(offsets[1:], count) - begin, WINDOW)
+    return data, begin, np.minimum(np.repeat(offsets[1:], count) - begin, WINDOW), count
+
+
+def side_by_side(data: np.ndarray, begin: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Bytes by place and window, 0 past a text's end."""
     place = np.arange(WINDOW)[:, None]
     index = np.minimum(begin + place, max(len(data) - 1, 0))
-    return np.where(place < used, data[index], 0) if len(data) else np.zeros((WINDOW, 0), np.uint8), used, count
+    return np.where(place < used, data[index], 0) if len(data) else np.zeros((WINDOW, 0), np.uint8)
+
+
+def windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes by place and window (0 past a text's end), each window's size, and each text's number of windows."""
+    data, begin, used, count = cut(column)
+    return side_by_side(data, begin, used), used, count
 
 
 class Network:
@@ -123,7 +134,7 @@ def train(texts: list[bytes], labels: np.ndarray) -> Network | None:
         return None
     languages = sorted(set(labels))
     network = Network(languages, random)
-    data, used, count = windows(pa.array(texts, pa.binary()))
+    data, begin, used, count = cut(pa.array(texts, pa.binary()))
     language = np.repeat([languages.index(x) for x in labels], count)
     # texts weigh the same, however long
     chance = np.repeat(1 / count / len(texts), count)
@@ -132,7 +143,7 @@ def train(texts: list[bytes], labels: np.ndarray) -> Network | None:
     picks = random.choice(len(used), (STEPS, ROWS), p=chance / chance.sum())
     for step, pick in enumerate(picks, 1):
         rate = RATE * min(1, 2 - 2 * step / (STEPS + 1))
-        for k, slope in network.slopes(data[:, pick], used[pick], language[pick]).items():
+        for k, slope in network.slopes(side_by_side(data, begin[pick], used[pick]), used[pick], language[pick]).items():
             mean[k] += 0.1 * (slope - mean[k])
             square[k] += 0.01 * (slope * slope - square[k])
             network.weights[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
@@ -145,12 +156,16 @@ def predict(network: Network | None, column: pa.Array) -> tuple[list[str], np.nd
     if network is None:
         return names, scores
     data, used, count = windows(column)
-    by_byte = network.probabilities(data)
-    by_byte *= (np.arange(WINDOW)[:, None] < used)[..., None]
     filled = np.flatnonzero(count)
     if not len(filled):
         return names, scores
-    sums = np.add.reduceat(by_byte.sum(axis=0), (np.cumsum(count) - count)[filled], axis=0)
+    by_window = np.empty((len(used), len(network.languages)), np.float32)
+    step = max(HELD // (WINDOW * len(network.languages)), 1)
+    for part in (slice(i, i + step) for i in range(0, len(used), step)):
+        by_byte = network.probabilities(data[:, part])
+        by_byte *= (np.arange(WINDOW)[:, None] < used[part])[..., None]
+        by_window[part] = by_byte.sum(axis=0)
+    sums = np.add.reduceat(by_window, (np.cumsum(count) - count)[filled], axis=0)
     sums /= sums.sum(axis=1, keepdims=True)
     for i, row in zip(filled, sums):
         if LETTER.search(column[int(i)].as_py().decode("utf-8", "replace")):

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 
+#: Rows of a sample, at most, however many labels share them.
+LARGEST = 60_000
+
+
 def fold(parts: int) -> Column:
     """A fixed fold of each document, from the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -17,14 +21,14 @@ def sample_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
 
     ``labels`` has ``doc_id`` and the label.  Rows have ``doc_id``, ``text`` as
     bytes, the named columns and ``label``.  Only this bounded sample reaches the
-    driver; it is the same in every run.  A document labelled twice counts for
-    its largest label; null labels and texts are left out.
+    driver; it is the same in every run.  It has ``LARGEST`` rows at most: labels too
+    many for ``per_class`` rows each get equal shares.  A document labelled twice
+    counts for its largest label; null labels and texts are left out.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).drop("place")
-    if chosen.select("label").distinct().count() > 100:
-        raise ValueError(f"{label} has too many values to be a label")
+    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
+    chosen = chosen.orderBy("place", F.xxhash64("doc_id"), "doc_id").limit(LARGEST).drop("place")
     rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"), *columns).where("text is not null")
             .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect())
     return sorted(rows, key=lambda r: r.doc_id)

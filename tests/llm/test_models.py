@@ -142,6 +142,17 @@ def test_repeated_numbers_are_found_however_they_are_grouped(spark):
             assert personal_data.all_spans(field, text, base) == [(5, 3, 22), (31, 3, 31 + len(number))]
 
 
+def test_more_than_a_hundred_languages(spark, monkeypatch):
+    # made-up languages, each of one repeated word
+    rows = [(i, f"{chr(97 + i % 150 // 15)}{chr(97 + i % 15)} " * 20, f"l{i % 150}") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(spark, docs).collect()
+    assert len(found) == 1200 and {r.lang_pred for r in found} <= {r[2] for r in rows}
+    monkeypatch.setattr("parcelflow.llm.learning.LARGEST", 300)
+    _, labels = language.sample_texts(docs, docs.select("doc_id", "lang"), "lang", 600)
+    assert sorted(list(labels).count(f"l{i}") for i in range(150)) == [2] * 150
+
+
 def test_folds_follow_the_checksum(spark):
     ids = spark.range(200).selectExpr("id as doc_id")
     found = ids.select("doc_id", language.fold(5).alias("fold")).collect()
