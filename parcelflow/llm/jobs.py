@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelflow.llm import (byte_bpe, exact_copies, language, near_copies, neighbours, packing, personal_data, quality, secrets,
-                            toxicity)
+from parcelflow.llm import (byte_bpe, exact_copies, infilling, language, near_copies, neighbours, packing, personal_data, quality,
+                            secrets, toxicity, web_archive)
 from parcelflow.sources.tables import read_table
 
 
@@ -65,3 +65,13 @@ def documents_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def embeddings_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", count=20)
+
+
+def documents_infilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document arranged for filling in the middle, and of the text restored from that."""
+    return infilling.infill_digests(read_table(spark, data_dir, "documents"))
+
+
+def pages_archived(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page stored in a web archive and read back from it."""
+    return web_archive.archive_round_trip(spark, read_table(spark, data_dir, "pages"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm.batches import map_text
 from parcelflow.llm.components import components
+from parcelflow.llm.marking import marked
 from parcelflow.llm.shingles import mix, shingle_sets
 from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize
@@ -35,8 +36,6 @@ LOW_BITS = 2
 SLACK = 4
 #: Picked members that a text is compared with in the first pass, at most; later passes have the rest.
 PICKS = 12
-#: Rows of 32,768 bits in the map of ids whose texts are compared.
-MAP_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -122,25 +121,11 @@ def may_link(banding: Banding, least: float) -> Column:
         f" and (1 - ({differ}) / {PACKED}D - {blind}D) / {1 - blind}D >= {least}D")
 
 
-def marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that may have an id in ``wanted``, found without moving them.
-
-    Wanted ids set bits of a map of fixed size, 8 MB at most, which every task
-    receives.  A full map lets more rows through, never fewer.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_ROWS * 32768))
-    row, bit = F.floor(place / 32768).cast("int"), (place % 32768).cast("long")
-    bits = wanted.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = "cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as bigint)"
-    return (docs.withColumns({"row": row, "bit": bit}).join(F.broadcast(bits), "row")
-            .where(f"getbit({byte}, cast(bit % 8 as int)) = 1").select(docs.columns))
-
-
 def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the threshold."""
     pairs = materialize(spark, pairs, scratch_path(spark, "pairs"))
     wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
-    texts = (marked(docs.select("doc_id", F.col("text").cast("binary").alias("text")), wanted)
+    texts = (marked(docs.select("doc_id", F.col("text").cast("binary").alias("text")), ["doc_id"], wanted)
              .join(wanted, "doc_id", "left_semi"))
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
