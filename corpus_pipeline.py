@@ -28,12 +28,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text, whatever the case of its letters."""
-    return keep_chosen(spark, docs, lambda texts: exact_copies.exact_copies(spark, texts).where("kept"))
+    return keep_chosen(spark, docs, lambda texts: exact_copies.exact_copies(spark, texts))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return keep_chosen(spark, docs, lambda texts: near_copies.near_copies(spark, texts, SIMILAR).where("kept"))
+    return keep_chosen(spark, docs, lambda texts: near_copies.near_copies(spark, texts, SIMILAR))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
