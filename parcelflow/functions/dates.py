@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two accepted shapes, four-digit year, ASCII digits.
-ENTRY_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3})?\z"
+# The two accepted shapes, four-digit year, ASCII digits, a time that a day has.
+ENTRY_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3})?\z"
 
 
 def entry_date_sql(text: str) -> str:

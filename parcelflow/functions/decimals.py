@@ -2,9 +2,9 @@
 
 ``value`` is standard padded base64 of a big-endian two's-complement
 integer n; the number is n x 10^-scale.  Decoding is done with built-in
-expressions: up to seven bytes fit a signed 64-bit integer directly, longer
-values are folded byte by byte, exact to 68 digits, and the scale is applied
-before the result must fit its type.  The legacy "raw" encoding reads the UTF-8 bytes of the
+expressions: up to eight bytes fit an unsigned 64-bit integer directly, longer
+values are folded four bytes at a time into as many parts as they need, and the
+scale is applied before the result must fit its type.  The legacy "raw" encoding reads the UTF-8 bytes of the
 value text itself instead of decoding base64.
 
 The expressions are written as Spark SQL text over column names, so a whole
@@ -49,41 +49,49 @@ BYTE_WIDTH_MODULI = ("256", "65536", "16777216", "4294967296", "1099511627776",
                      "281474976710656", "72057594037927936", "18446744073709551616")
 
 
-def twos_complement_sql(data: str) -> str:
-    """SQL: big-endian two's-complement integer of a binary, as decimal digits with a sign.
+def _short_digits_sql(data: str) -> str:
+    """SQL: the integer of at most 8 bytes, as decimal digits with a sign.
 
-    Null for empty or null input and beyond 68 digits.  Up to 8 bytes ``conv``
-    gives the unsigned value exactly, and 2^(8n) is taken off when the sign bit
-    is set.  Longer values are folded byte by byte into two parts of at most 38
-    and 30 digits, a negative one from its inverted bytes.
+    ``conv`` gives the unsigned value exactly, and 2^(8n) is taken off when the sign bit is set.
     """
     h = f"hex({data})"
-    n = f"octet_length({data})"
-    negative = f"(CAST(conv(substr({h}, 1, 2), 16, 10) AS INT) >= 128)"
     moduli = " ".join(f"WHEN {i + 1} THEN {m}BD" for i, m in enumerate(BYTE_WIDTH_MODULI))
-    small = (f"CAST(CAST(conv({h}, 16, 10) AS DECIMAL(38,0)) - "
-             f"CASE WHEN {negative} THEN CAST(CASE {n} {moduli} END AS DECIMAL(38,0)) "
-             f"ELSE 0BD END AS DECIMAL(38,0))")
-    byte = f"CAST(conv(substr({h}, i * 2 + 1, 2), 16, 10) AS INT)"
-    low = (f"(acc.low * 256BD + (CASE WHEN {negative} THEN 255 - {byte} ELSE {byte} END) "
-           f"+ (CASE WHEN {negative} AND i = {n} - 1 THEN 1 ELSE 0 END))")
-    limit = "1" + "0" * 30 + "BD"
-    large = (f"aggregate(sequence(0, {n} - 1), named_struct('high', CAST(0 AS DECIMAL(38,0)), 'low', CAST(0 AS DECIMAL(30,0))), "
-             f"(acc, i) -> named_struct("
-             f"'high', CAST(try_add(try_multiply(acc.high, 256), CAST({low} div {limit} AS INT)) AS DECIMAL(38,0)), "
-             f"'low', CAST({low} % {limit} AS DECIMAL(30,0))), "
-             f"acc -> concat(CASE WHEN {negative} THEN '-' ELSE '' END, CAST(acc.high AS STRING), lpad(CAST(acc.low AS STRING), 30, '0')))")
-    return f"(CASE WHEN {n} > 8 THEN {large} WHEN {n} > 0 THEN CAST({small} AS STRING) END)"
+    return (f"CAST(CAST(CAST(conv({h}, 16, 10) AS DECIMAL(38,0)) - CASE WHEN substr({h}, 1, 1) >= '8' "
+            f"THEN CAST(CASE octet_length({data}) {moduli} END AS DECIMAL(38,0)) ELSE 0BD END AS DECIMAL(38,0)) AS STRING)")
+
+
+def _long_digits_sql(data: str, scale: str) -> str:
+    """SQL: the integer of any number of bytes, as decimal digits with a sign.
+
+    Its size is folded four bytes at a time into parts of nine digits, the lowest first.
+    The size of a negative one is that of its inverted bytes and one more.  Null when
+    even the scale can't bring so many digits into a decimal's range, which spares the work.
+    """
+    size = "ltrim('0', if(h >= '8', translate(h, '0123456789ABCDEF', 'FEDCBA9876543210'), h))"
+    chunks = ("transform(sequence(1, length(x), 8), i -> CAST(conv(substr(x, i, 8), 16, 10) AS BIGINT) "
+              "+ if(h >= '8' AND i + 8 > length(x), 1, 0))")
+    fold = ("aggregate(parts, named_struct('out', CAST(array() AS ARRAY<BIGINT>), 'carry', chunk), "
+            "(s, part) -> named_struct('out', array_append(s.out, (part * 4294967296 + s.carry) % 1000000000), "
+            "'carry', (part * 4294967296 + s.carry) div 1000000000), "
+            "s -> concat(s.out, array(s.carry % 1000000000, s.carry div 1000000000)))")
+    digits = (f"aggregate({chunks}, CAST(array() AS ARRAY<BIGINT>), (parts, chunk) -> {fold}, "
+              "parts -> array_join(reverse(transform(parts, p -> lpad(CAST(p AS STRING), 9, '0'))), ''))")
+    padded = f"if((length(x) - 1) * 1.2 - {scale} > 40, NULL, lpad(x, greatest(8, (length(x) + 7) div 8 * 8), '0'))"
+    return (f"transform(array(hex({data})), h -> transform(transform(array({size}), x -> {padded}), "
+            f"x -> concat(if(h >= '8', '-', ''), {digits}))[0])[0]")
 
 
 def decode_variable_scale_sql(scale: str, value: str, encoding: str = "base64",
                               dtype: str = DECIMAL_TYPE) -> str:
     """SQL: n x 10^-scale rounded half away from zero; null when unusable or too large.
 
-    Scales beyond -100 and 200 act as these do, as n has 68 digits at most.
+    Scales beyond -100 and ten times the value's length act as these do: nothing but zeros is left.
     """
-    n = twos_complement_sql(value_bytes_sql(value, encoding))
-    return f"try_cast(concat({n}, 'E', if({scale} IS NULL, NULL, CAST(-greatest(-100, least(200, {scale})) AS STRING))) AS {dtype})"
+    data = value_bytes_sql(value, encoding)
+    n = (f"(CASE WHEN octet_length({data}) > 8 THEN {_long_digits_sql(data, scale)} "
+         f"WHEN octet_length({data}) > 0 THEN {_short_digits_sql(data)} END)")
+    places = f"greatest(-100, least(10 * char_length({value}) + 10, {scale}))"
+    return f"try_cast(concat({n}, 'E', if({scale} IS NULL, NULL, CAST(-{places} AS STRING))) AS {dtype})"
 
 
 def decode_variable_scale(scale: str, value: str, encoding: str = "base64",

@@ -40,48 +40,58 @@ IMAGE_TYPE = (
     "struct<id_phieugui:string,ma_khgui:string,ngay_nhap_may:string,tong_tien:string,"
     "tong_vat:struct<scale:string,value:string>>"
 )
-# Each value is read as the first member of an object whose second member follows it, so that
-# whatever trails the JSON document makes the object invalid or hides the second member.
+# Each value is read as the only item of a list that another member follows, so that whatever trails
+# the JSON document breaks the list, adds to it or hides the member.
 ENVELOPE_SCHEMA = (
-    f"message struct<payload:struct<before:{IMAGE_TYPE},after:{IMAGE_TYPE},op:string>>, whole string"
+    f"message array<struct<payload:struct<before:{IMAGE_TYPE},after:{IMAGE_TYPE},op:string>>>, whole string"
 )
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 SIDES = ("before", "after")
 
+# What reports and rejects need from an assessed record.
+ASSESSED_SCHEMA = (
+    "partition int, offset bigint, timestamp timestamp, reason string, change_type string, has_before boolean, has_after boolean, "
+    f"before_customer string, before_entry_date string, before_net {DECIMAL_TYPE}, "
+    f"after_customer string, after_entry_date string, after_net {DECIMAL_TYPE}"
+)
+ASSESSED_COLUMNS = [column.split()[0] for column in ASSESSED_SCHEMA.split(", ")]
+
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Parse each record's value into the images' report fields.
+def parse_records(records: DataFrame, *also: str) -> DataFrame:
+    """Parse each record's value into the images' report fields; columns named in ``also`` are kept.
 
     ``parsed`` is true when the value is UTF-8 JSON with an object at
     ``payload``.  Per side: ``has_<side>`` (image is an object),
     ``<side>_shipment_id``, ``<side>_customer``, ``<side>_entry_text``,
-    ``<side>_gross``, ``<side>_has_vat`` (VAT is an object), ``<side>_vat_scale``,
+    ``<side>_gross`` (exact, fractions included), ``<side>_has_vat`` (VAT is an object), ``<side>_vat_scale``,
     ``<side>_vat_value``, ``<side>_vat_odd`` (VAT is neither an object nor
     null).  Numbers may be sent as text; what is no number is null.  Tombstones (null values) are kept with
     ``tombstone`` true and ``parsed`` false.
     """
     text = F.col("value").cast("string")
+    wrapped = F.concat(F.lit('{"message":['), text, F.lit('],"whole":true}'))
     staged = records.select(
-        *POSITION, "timestamp",
+        *POSITION, "timestamp", *also,
         F.col("value").isNull().alias("tombstone"),
         text.alias("_text"),
-        F.from_json(F.concat(F.lit('{"message":'), text, F.lit(',"whole":true}')),
-                    ENVELOPE_SCHEMA, STRICT_JSON).alias("_env"),
+        F.from_json(wrapped, ENVELOPE_SCHEMA, STRICT_JSON).alias("_env"),
+        # only a bracket of its own lets a text close the list and open another
+        (~F.contains(text, F.lit("]")) | (F.array_size(F.json_object_keys(wrapped)) == 2)).alias("_alone"),
     )
-    parsed = ("(coalesce(_env.whole = 'true', false) AND _env.message.payload IS NOT NULL "
-              "AND is_valid_utf8(_text))")
-    exprs = [*POSITION, "timestamp", "tombstone", f"{parsed} AS parsed",
-             f"CASE WHEN {parsed} THEN _env.message.payload.op END AS op"]
+    parsed = ("(coalesce(_env.whole = 'true' AND size(_env.message) = 1 AND _alone, false) "
+              "AND get(_env.message, 0).payload IS NOT NULL AND is_valid_utf8(_text))")
+    exprs = [*POSITION, "timestamp", *also, "tombstone", f"{parsed} AS parsed",
+             f"CASE WHEN {parsed} THEN get(_env.message, 0).payload.op END AS op"]
     for side in SIDES:
-        img = f"_env.message.payload.{side}"
+        img = f"get(_env.message, 0).payload.{side}"
         present = f"({parsed} AND {img} IS NOT NULL)"
         exprs += [
             f"{present} AS has_{side}",
             f"CASE WHEN {present} THEN try_cast({img}.id_phieugui AS BIGINT) END AS {side}_shipment_id",
             f"CASE WHEN {present} THEN {img}.ma_khgui END AS {side}_customer",
             f"CASE WHEN {present} THEN {img}.ngay_nhap_may END AS {side}_entry_text",
-            f"CASE WHEN {present} THEN try_cast(try_cast({img}.tong_tien AS {DECIMAL_TYPE}) AS BIGINT) END AS {side}_gross",
+            f"CASE WHEN {present} THEN try_cast({img}.tong_tien AS {DECIMAL_TYPE}) END AS {side}_gross",
             f"({present} AND {img}.tong_vat IS NOT NULL) AS {side}_has_vat",
             f"CASE WHEN {present} THEN try_cast({img}.tong_vat.scale AS INT) END AS {side}_vat_scale",
             f"CASE WHEN {present} THEN {img}.tong_vat.value END AS {side}_vat_value",
@@ -147,7 +157,7 @@ def assess_changes(parsed: DataFrame, vat_encoding: str = "base64",
             f"AS {side}_vat",
         ]
     df = df.selectExpr("*", *derived)
-    nets = [f"CAST(CAST(coalesce({side}_gross, 0) AS {DECIMAL_TYPE}) "
+    nets = [f"CAST(coalesce({side}_gross, CAST(0 AS {DECIMAL_TYPE})) "
             f"- coalesce({side}_vat, CAST(0 AS {DECIMAL_TYPE})) AS {DECIMAL_TYPE}) AS {side}_net"
             for side in SIDES]
     vat_rule = (f"WHEN {_either_sql(lambda s: 'NOT ' + _vat_usable_sql(s))} THEN 'bad_vat' "
@@ -174,8 +184,8 @@ def accepted(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("reason").isNull())
 
 
-def signed_deltas(assessed: DataFrame, updates: str = "retract_and_add") -> DataFrame:
-    """Additive rows of accepted records.
+def signed_deltas(assessed: DataFrame, updates: str = "retract_and_add", *also: str) -> DataFrame:
+    """Additive rows of accepted records; columns named in ``also`` are kept.
 
     ``updates="retract_and_add"`` (default): an update gives -1/-net of the
     before image and +1/+net of the after image.  ``updates="after_only"``
@@ -199,9 +209,9 @@ def signed_deltas(assessed: DataFrame, updates: str = "retract_and_add") -> Data
         "), r -> r IS NOT NULL)"
     )
     return (accepted(assessed)
-            .select("timestamp", "partition", "offset", F.inline(F.expr(rows)))
+            .select("timestamp", "partition", "offset", *also, F.inline(F.expr(rows)))
             .select("customer_id", "entry_date", F.col("weight").cast("int").alias("weight"),
-                    "net", "timestamp", "partition", "offset"))
+                    "net", "timestamp", "partition", "offset", *also))
 
 
 def day_window(ts: Column, utc_offset_minutes: int = 0) -> Column:
@@ -213,19 +223,19 @@ def day_window(ts: Column, utc_offset_minutes: int = 0) -> Column:
     return F.window(ts, "1 day", "1 day", f"{start} minutes")
 
 
-def revenue_report(deltas: DataFrame, utc_offset_minutes: int = 0) -> DataFrame:
-    """Shipment count and net revenue per day window, customer and entry date.
+def revenue_report(deltas: DataFrame, utc_offset_minutes: int = 0, *also: str) -> DataFrame:
+    """Shipment count and net revenue per day window, customer and entry date, and per columns named in ``also``.
 
     Groups that net to zero stay.  Partial aggregation runs before the
     shuffle, so a customer holding a large share of the rows sends one
     partial row per task and group.
     """
     return (
-        deltas.groupBy(day_window(F.col("timestamp"), utc_offset_minutes).alias("window"),
+        deltas.groupBy(*also, day_window(F.col("timestamp"), utc_offset_minutes).alias("window"),
                        "customer_id", "entry_date")
         .agg(F.sum("weight").cast("bigint").alias("shipment_count"),
              F.sum("net").cast(DECIMAL_TYPE).alias("net_revenue"))
-        .select(F.col("window.start").alias("window_start"),
+        .select(*also, F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
                 "customer_id", "entry_date", "shipment_count", "net_revenue")
     )
@@ -263,7 +273,7 @@ def envelope_columns(parsed: DataFrame) -> DataFrame:
         cols += [F.when(F.col("parsed"), F.col(f"has_{s}")).alias(f"has_{s}"),
                  F.col(f"{s}_customer"),
                  F.col(f"{s}_entry_text"),
-                 F.col(f"{s}_gross").cast("bigint").alias(f"{s}_gross"),
+                 F.expr(f"CASE WHEN {s}_gross = floor({s}_gross) THEN try_cast({s}_gross AS BIGINT) END AS {s}_gross"),
                  F.col(f"{s}_vat_scale"),
                  F.col(f"{s}_vat_value")]
     return parsed.where(~F.col("tombstone")).select(*cols)

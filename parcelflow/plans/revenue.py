@@ -19,12 +19,6 @@ from parcelflow.sources.topic import RECORD_COLUMNS, read_stored_topic, subscrib
 
 TOPIC = "waybill_changes"
 
-# What the rejects table and the signed rows need from an assessed record.
-STAGED_COLUMNS = ["partition", "offset", "timestamp", "reason", "change_type", "has_before",
-                  "has_after", "before_customer", "before_entry_date", "before_net",
-                  "after_customer", "after_entry_date", "after_net"]
-
-
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic rows as stored, copies included."""
     return read_table(spark, data_dir, TOPIC).select(*RECORD_COLUMNS)
@@ -57,7 +51,7 @@ def report_with_rejects(spark: SparkSession, records: DataFrame, rejects_path: s
     Records are parsed once into ``staging_path``; the rejects table and the
     report both read those narrow rows.
     """
-    staged = materialize(spark, assessed_records(records, vat_encoding).select(*STAGED_COLUMNS),
+    staged = materialize(spark, assessed_records(records, vat_encoding).select(*cdc.ASSESSED_COLUMNS),
                          staging_path)
     write_table(cdc.rejects(staged), rejects_path)
     return cdc.revenue_report(cdc.signed_deltas(staged, updates), utc_offset_minutes)

@@ -48,7 +48,7 @@ def _vat(short: str, encoding: str) -> str:
 def _date(short: str) -> str:
     text = f"{short}_text"
     return f"""CASE WHEN regexp_full_match({text},
-                 '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}})?')
+                 '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\.[0-9]{{3}})?')
               AND try_strptime(substr({text}, 1, 10), '%Y-%m-%d') IS NOT NULL
              THEN substr({text}, 1, 10) END"""
 
@@ -401,3 +401,29 @@ codes AS (
 SELECT customer_id, upper(trim(customer_id)) AS canonical_id, issues, signed_rows, shipment_count, net_revenue
 FROM flagged WHERE issues <> ''
 """
+
+# The topic in numbered files, replayed by the watermark's rule: what a file brings for a day is late
+# if an earlier file had a usable record five minutes or more past that day's end.
+ARRIVALS = deltas().replace("FROM waybill_changes", "FROM topic_files") + """,
+arrived AS (
+    SELECT d.*, f.file_no, date_trunc('day', d."timestamp") AS window_start,
+           date_trunc('day', d."timestamp") + INTERVAL 1 DAY AS window_end
+    FROM deltas d JOIN (SELECT DISTINCT file_no, "partition", "offset" FROM topic_files) f USING ("partition", "offset")
+), marks AS (
+    SELECT file_no, max(newest) OVER (ORDER BY file_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 5 MINUTE AS mark, max(newest) OVER () - INTERVAL 5 MINUTE AS last_mark
+    FROM (SELECT file_no, max("timestamp") AS newest FROM arrived GROUP BY file_no)
+), placed AS (
+    SELECT a.*, coalesce(window_end <= mark, false) AS late, window_end <= last_mark AS closed
+    FROM arrived a JOIN marks USING (file_no)
+)
+"""
+
+_SUMS = """CAST(sum(weight) AS BIGINT) AS shipment_count, CAST(sum(net) AS DECIMAL(38,6)) AS net_revenue FROM placed """
+_WINDOW = "window_start, window_end, customer_id, entry_date"
+
+CDC_REVENUE_REPORT_UPDATE_MODE = f"{ARRIVALS} SELECT {_WINDOW}, {_SUMS} WHERE NOT late GROUP BY {_WINDOW}"
+
+CDC_REVENUE_REPORT_APPEND_MODE = f"{ARRIVALS} SELECT {_WINDOW}, {_SUMS} WHERE NOT late AND closed GROUP BY {_WINDOW}"
+
+CDC_WINDOW_CORRECTIONS = f"{ARRIVALS} SELECT file_no, {_WINDOW}, {_SUMS} WHERE late GROUP BY file_no, {_WINDOW}"

@@ -122,7 +122,9 @@ def test_only_whole_json_documents_parse(spark):
     vat_text = good[good.index('"tong_vat": ') + 12:good.index("}", good.index('"tong_vat": ')) + 1]
     cases = [
         (good, None), (f"  {good}\n", None), (f"{good} x", "bad_json"), (good + good, "bad_json"),
-        (f"{good},{good}", "bad_json"), (good + "]", "bad_json"), (good + "}", "bad_json"), (good[:-1], "bad_json"),
+        (f"{good},{good}", "bad_json"), (good + ',"x":1', "bad_json"), (good + '],"x":[1', "bad_json"), (good + '],"whole":[1', "bad_json"),
+        (good.replace('"tong_tien": 5', '"noi_dung": ["],[", {}], "tong_tien": 5'), None),
+        (good + "]", "bad_json"), (good + "}", "bad_json"), (good[:-1], "bad_json"),
         (f"[{good}]", "bad_json"), (good.replace('"', "'"), "bad_json"), ("", "bad_json"), ("null", "bad_json"),
         ('{"payload": "text"}', "bad_json"), ('{"payload": []}', "bad_json"), ('{"payload": {}}', "no_image"),
         (good.replace('"tong_tien": 5', '"tong_tien": NaN'), "bad_json"),
@@ -141,3 +143,19 @@ def test_only_whole_json_documents_parse(spark):
 def test_messages_are_parsed_once(spark):
     plan = cdc.signed_deltas(assessed_records(topic(spark, [record(message(after=image(), op="c"))])))
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_fractions_of_an_amount_count(spark):
+    recs = spark.createDataFrame([record(message(after=image(gross=10.75, vat_cents=0), op="c"))], RECORD_SCHEMA)
+    parsed = cdc.parse_records(recs)
+    assert cdc.signed_deltas(cdc.assess_changes(parsed)).first().net == Decimal("10.75")
+    assert cdc.envelope_columns(parsed).first().after_gross is None
+
+
+def test_impossible_times_are_rejected(spark):
+    # made-up entry times
+    times = {"2026-01-01 23:59:59.999": None, "2026-01-01 99:99:99.999": "bad_date", "2026-01-01 24:00:00.000": "bad_date",
+             "2026-01-01 10:60:00.000": "bad_date", "2026-01-01": None}
+    recs = [record(message(after=image(date=t), op="c"), offset=i) for i, t in enumerate(times)]
+    assessed = cdc.assess_changes(cdc.parse_records(spark.createDataFrame(recs, RECORD_SCHEMA)))
+    assert [r.reason for r in assessed.orderBy("offset").collect()] == list(times.values())

@@ -66,3 +66,17 @@ def test_scale_counts_before_the_limit(spark):
     below = base64.b64encode((-10 ** 39).to_bytes(17, "big", signed=True)).decode()
     assert decode(spark, [(long, 10), (below, 10), (long, 0), ("AQ==", -2 ** 31), ("AQ==", 2 ** 31 - 1)]) == [
         Decimal(10) ** 29, -Decimal(10) ** 29, None, None, Decimal(0)]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(-2**600, 2**600), st.integers(0, 12), st.integers(-40, 220)), min_size=1, max_size=20))
+def test_long_numbers_decode_if_the_result_fits(spark, items):
+    items = [*items, (10**70, 0, 50), (-10**70, 3, 50), (5, 300, 0), (-1, 300, 2**31 - 1), (1, 300, -2**31), (2**2000, 0, 600)]
+    got = decode(spark, [(base64.b64encode(n.to_bytes(n.bit_length() // 8 + 1 + pad, "big", signed=True)).decode(), s) for n, pad, s in items])
+    wide = decimal.Context(prec=1000)
+    for (n, _, s), value in zip(items, got):
+        exact = Decimal(n).scaleb(-max(min(s, 900), -900), context=wide)
+        if abs(exact) >= Decimal(10) ** 32 - 1:
+            assert value is None
+        else:
+            assert value == exact.quantize(Decimal("0.000001"), rounding=decimal.ROUND_HALF_UP, context=wide)

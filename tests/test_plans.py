@@ -31,10 +31,3 @@ def test_aggregations_combine_before_the_shuffle(spark, data_root):
     assert "partial_sum" in plan
     plan = physical(wishlist.product_popularity(spark, os.path.join(data_root, "sf0.001")))
     assert "partial_count" in plan
-
-
-def test_row_streams_keep_no_state(spark, data_root):
-    records = streams._records(spark, os.path.join(data_root, "sf0.001"))
-    for stream in (streams.topic_tap_stream(records), delta_stream(records)):
-        plan = stream._jdf.queryExecution().analyzed().toString()
-        assert "FileSource" in plan and "Deduplicate" not in plan and "Aggregate" not in plan

@@ -1,12 +1,13 @@
-"""Keyed-table upserts and statement export."""
+"""Batches of sums, database writes and statement export."""
 
+import datetime as dt
 import sqlite3
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from parcelflow.functions.statements import validate_identifier
-from parcelflow.sinks.keyed_table import KeyedTable
+from parcelflow.sinks.batches import PARTS, BatchTable, add_sums
 from parcelflow.sinks.statements import export_upsert_statements, parse_upsert_statements
 
 import pytest
@@ -19,29 +20,42 @@ def totals(spark, rows):
                                        "net_revenue decimal(38,6)")
 
 
-def test_additive_upsert_is_replay_safe(spark, scratch):
-    import datetime as dt
-    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
-    table = KeyedTable(spark, f"{scratch}/t", ["customer_id", "entry_date"],
-                       ["shipment_count", "net_revenue"], SCHEMA)
-    table.create(spark.createDataFrame(
-        [("A", d1, 2, Decimal("10")), ("B", d1, 1, None)], SCHEMA))
-    deltas = spark.createDataFrame([("A", d1, 1, Decimal("5")), ("B", d1, 3, Decimal("1")),
-                                    ("C", d2, -1, Decimal("-2"))], SCHEMA)
-    assert table.add(deltas, "7") is True
-    assert table.add(deltas, "7") is False
-    got = {r.customer_id: (r.shipment_count, r.net_revenue) for r in table.read().collect()}
-    assert got == {"A": (3, Decimal("15.000000")), "B": (4, None), "C": (-1, Decimal("-2.000000"))}
+def test_batches_add_up_whatever_is_replayed(spark, scratch):
+    day = dt.date(2026, 1, 1)
+    table = BatchTable(spark, f"{scratch}/t", ["customer_id", "entry_date"], ["shipment_count", "net_revenue"], SCHEMA)
+    table.create(spark.createDataFrame([("A", day, 2, Decimal("10")), ("B", day, 1, None)], SCHEMA))
+    for batch in range(8):
+        sums = spark.createDataFrame([(c, day, 1, Decimal("0.5")) for c in ("A", "B", f"C{batch}")], SCHEMA)
+        for _ in range(2):  # every batch runs twice
+            add_sums(table, sums, "one", batch, summary_every=3)
+    add_sums(table, spark.createDataFrame([("A", day, -4, Decimal("-1"))], SCHEMA), "another query", 0)
+    got = {r.customer_id: (r.shipment_count, r.net_revenue) for r in table.sums().collect()}
+    assert got == {"A": (6, Decimal("13")), "B": (9, None), **{f"C{i}": (1, Decimal("0.5")) for i in range(8)}}
+    # a summary of batches 0 to 5 stands for them
+    assert sorted(map(tuple, table.batches().select(*PARTS).distinct().collect())) == [
+        ("another query", 0, 0), ("initial", 0, 0), ("one", 0, 5), ("one", 6, 6), ("one", 7, 7)]
+
+
+def test_totals_give_way_to_later_ones(spark, scratch):
+    table = BatchTable(spark, f"{scratch}/t", ["k"], ["n"], "k string, n bigint").create()
+    assert table.latest().count() == table.sums().count() == 0
+    table.write(spark.createDataFrame([("a", 5), ("b", 1)], "k string, n bigint"), "q", 0)
+    table.write(spark.createDataFrame([("a", 3)], "k string, n bigint"), "q", 1)
+    assert sorted(map(tuple, table.latest().collect())) == [("a", 3), ("b", 1)]
+    assert list(map(tuple, table.last_batch().collect())) == [("a", 3)]
 
 
 def test_statements_round_trip_in_a_database(spark, scratch):
     rows = [("O'Brien", "2026-01-01", 3, Decimal("12.5")), ("B", "2026-01-02", -1, Decimal("-0.000001")),
-            ("Zoë", "2026-01-02", 0, Decimal("0"))]
+            ("Zoë", "2026-01-02", 0, Decimal("0")), ("two\nlines'\r\n'", "2026-01-02", 1, Decimal("1")),
+            ("looks like ''||chr(10)||'' a break", "2026-01-02", 1, Decimal("1"))]
     stmts = export_upsert_statements(totals(spark, rows)).collect()
     assert stmts[0].statement.startswith(
         "INSERT INTO revenue_report (customer_id, entry_date, shipment_count, net_revenue) "
         "VALUES ('O''Brien', '2026-01-01', 3, 12.500000) ON CONFLICT")
+    assert all(len(r.statement.splitlines()) == 1 for r in stmts)
     con = sqlite3.connect(f"{scratch}/db.sqlite")
+    con.create_function("chr", 1, chr)
     con.execute("CREATE TABLE revenue_report (customer_id TEXT, entry_date TEXT, shipment_count INTEGER, "
                 "net_revenue TEXT, PRIMARY KEY (customer_id, entry_date))")
     for r in stmts + stmts:

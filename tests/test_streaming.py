@@ -1,17 +1,13 @@
 """Streams over several files: equal to batch, restartable, late rows by mode."""
 
-import datetime as dt
-from decimal import Decimal
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from parcelflow.operators import cdc
+from parcelflow.operators import cdc, marking
 from parcelflow.plans.revenue import assessed_records
-from parcelflow.sinks.keyed_table import KeyedTable
-from parcelflow.sources.topic import RECORD_COLUMNS, stream_stored_topic
+from parcelflow.sources.topic import RECORD_COLUMNS, read_stored_topic, stream_stored_topic
 from parcelflow.sources.tables import table_path
 from parcelflow.streaming import report as rs
 
@@ -38,10 +34,10 @@ def test_stream_equals_batch_across_files_and_restart(spark, data_root, scratch)
         part.coalesce(1).write.mode("append").parquet(folder)
         if k == 1:
             stream = stream_stored_topic(spark, folder, max_files_per_trigger=1)
-            rs.start_complete_report(stream, f"{scratch}/report", f"{scratch}/cp").awaitTermination()
+            rs.start_complete_report(rs.delta_stream(stream), f"{scratch}/report", f"{scratch}/cp").awaitTermination()
     stream = stream_stored_topic(spark, folder, max_files_per_trigger=1)
-    rs.start_complete_report(stream, f"{scratch}/report", f"{scratch}/cp").awaitTermination()
-    got = normalized(tuple(r) for r in rs.read_report(spark, f"{scratch}/report").collect())
+    rs.start_complete_report(rs.delta_stream(stream), f"{scratch}/report", f"{scratch}/cp").awaitTermination()
+    got = normalized(tuple(r) for r in rs.report_table(spark, f"{scratch}/report").last_batch().collect())
     want = normalized(tuple(r) for r in cdc.revenue_report(
         cdc.signed_deltas(assessed_records(topic))).collect())
     assert got == want
@@ -65,41 +61,60 @@ def test_late_rows_by_output_mode(spark, scratch):
     def run(start, out):
         for _ in range(2):
             stream = stream_stored_topic(spark, folder, max_files_per_trigger=1)
-            start(stream, out, f"{out}-cp").awaitTermination()
+            start(rs.delta_stream(stream), out, f"{out}-cp").awaitTermination()
 
     run(rs.start_complete_report, f"{scratch}/complete")
     complete = {(r.customer_id, r.window_start.day): r.shipment_count
-                for r in rs.read_report(spark, f"{scratch}/complete").collect()}
+                for r in rs.report_table(spark, f"{scratch}/complete").last_batch().collect()}
     assert complete == {("A", 5): 2, ("B", 7): 1, ("C", 7): 1}
 
     run(rs.start_update_report, f"{scratch}/update")
-    update = KeyedTable(spark, f"{scratch}/update", rs.REPORT_KEYS, rs.REPORT_MEASURES,
-                        rs.REPORT_SCHEMA).read()
+    update = rs.report_table(spark, f"{scratch}/update").latest()
     assert {(r.customer_id, r.window_start.day): r.shipment_count for r in update.collect()} == {
         ("A", 5): 1, ("B", 7): 1, ("C", 7): 1}
 
 
-def test_replayed_batch_does_not_double(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/t", ["customer_id", "entry_date"],
-                       rs.REPORT_MEASURES, rs.TOTALS_SCHEMA)
-    table.create()
-    rows = spark.createDataFrame([("A", dt.date(2026, 1, 1), 1, Decimal("5"))], rs.TOTALS_SCHEMA)
-    table.add(rows, "0")
-    table.add(rows, "0")
-    assert [(r.shipment_count) for r in table.read().collect()] == [1]
-
-
-def test_two_queries_load_one_keyed_table(spark):
-    root = tempfile.mkdtemp(prefix="run-")
-    table = KeyedTable(spark, f"{root}/table", ["k"], ["n"], "k string, n bigint")
-    table.create()
-    for query in ("one", "two", "one"):
-        folder = f"{root}/{query}"
-        os.makedirs(folder, exist_ok=True)
-        with open(f"{folder}/metadata", "w") as out:
-            out.write('{"id":"%s"}' % query)
-        table.add(spark.createDataFrame([(query, 1)], "k string, n bigint"), rs.BatchNames(spark, folder)(0))
-    assert sorted(map(tuple, table.read().collect())) == [("one", 1), ("two", 1)]
+def test_corrections_come_once_across_a_restart_and_a_replay(spark, scratch):
+    day, folder = 24 * 60, f"{scratch}/topic"
+    # Made-up records: day 1, then day 2 at 00:05, which closes day 1 for the batches after it.
+    batches = [
+        [record(message(after=image(customer="A", sid=1), op="c"), offset=0, minutes=10)],
+        [record(message(after=image(customer="B", sid=2), op="c"), offset=1, minutes=day + 5),
+         record(message(after=image(customer="B", sid=3), op="c"), offset=2, minutes=11)],
+        [record(message(after=image(customer="A", sid=4), op="c"), offset=3, minutes=20),
+         record(message(after=image(customer="A", sid=5), op="c"), offset=4, minutes=day + 1)],
+    ]
+    for i, recs in enumerate(batches):
+        append_file(spark, folder, recs, arrival=i)
+        stream = rs.delta_stream(stream_stored_topic(spark, folder))
+        rs.start_corrections(stream, f"{scratch}/late", f"{scratch}/cp").awaitTermination()
+    table = rs.corrections_table(spark, f"{scratch}/late", spark.createDataFrame([], "struct<>").schema)
+    want = [("A", 5, 1)]
+    assert [(r.customer_id, r.window_start.day, r.shipment_count) for r in table.sums().collect()] == want
+    os.remove(f"{scratch}/cp/commits/2")  # the last batch runs again
+    if os.path.exists(f"{scratch}/cp/commits/.2.crc"):
+        os.remove(f"{scratch}/cp/commits/.2.crc")
+    rs.start_corrections(rs.delta_stream(stream_stored_topic(spark, folder)), f"{scratch}/late", f"{scratch}/cp").awaitTermination()
+    assert [(r.customer_id, r.window_start.day, r.shipment_count) for r in table.sums().collect()] == want
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_repeated_positions_are_delivered_once(spark, scratch, monkeypatch, few):
+    # Made-up records; two positions are stored twice, in one file and in different ones.
+    monkeypatch.setattr(marking, "FEW_KEYS", few)
+    recs = [record(message(after=image(customer=c, sid=i), op="c"), offset=i) for i, c in enumerate("ABCD")]
+    append_file(spark, f"{scratch}/topic", recs[:3] + recs[:1], arrival=0)
+    append_file(spark, f"{scratch}/topic", recs[2:], arrival=1)
+    topic = read_stored_topic(spark, f"{scratch}/topic")
+    assert sorted(r.offset for r in topic.collect()) == [0, 1, 2, 3]
+    if few:  # no message moves
+        assert "Exchange hashpartitioning" not in topic._jdf.queryExecution().executedPlan().toString()
+    stream = stream_stored_topic(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    query = (stream.writeStream.option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True)
+             .format("parquet").start(f"{scratch}/out"))
+    query.awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [0, 1, 2, 3]
+    assert query.lastProgress["stateOperators"] == []
 
 
 def test_whole_batches_are_printed(capsys):
