@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm.batches import map_text
 from parcelflow.llm.components import components
-from parcelflow.llm.marking import marked
+from parcelflow.operators.marking import marked
 from parcelflow.llm.shingles import mix, shingle_sets
 from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm.marking import free_name, marked, one_of_each
+from parcelflow.operators.marking import free_name, marked, one_of_each
 from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize
 
