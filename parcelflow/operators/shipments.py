@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.decimals import DECIMAL_TYPE
@@ -100,3 +100,25 @@ def amount_changes(assessed: DataFrame) -> DataFrame:
                     F.col("before_net").alias("old_net"),
                     F.col("after_net").alias("new_net"),
                     (F.col("after_net") - F.col("before_net")).cast(DECIMAL_TYPE).alias("change")))
+
+
+def drift_causes(assessed: DataFrame) -> DataFrame:
+    """Records whose before image isn't what the shipment's previous record left.
+
+    These make the summed report drift from the shipments: what a record retracts was
+    never added, or what was added is never retracted.  A state is customer, entry date
+    and net amount; there is none before the first record and after a delete.  A shipment
+    has a handful of records, so its window is small.
+    """
+    def state(side: str) -> Column:
+        return F.when(F.col(f"has_{side}"), F.struct(
+            F.col(f"{side}_customer").alias("customer_id"), F.col(f"{side}_entry_date").alias("entry_date"),
+            F.col(f"{side}_net").cast(DECIMAL_TYPE).alias("net")))
+
+    in_order = Window.partitionBy("shipment_id").orderBy("offset", "partition")
+    states = _replayed(assessed).select("shipment_id", "partition", "offset", "timestamp", state("before").alias("before"),
+                                        state("after").alias("after"))
+    followed = states.withColumns({"left": F.lag("after").over(in_order), "previous_offset": F.lag("offset").over(in_order)})
+    return followed.where(~F.col("left").eqNullSafe(F.col("before"))).select(
+        "partition", "offset", "timestamp", "shipment_id", "previous_offset",
+        *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("left", "before") for c in ("customer_id", "entry_date", "net")))

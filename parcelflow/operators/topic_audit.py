@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.operators.cdc import POSITION, day_window
+from parcelflow.operators.cdc import POSITION, SIDES, STRICT_JSON, day_window, parse_records
 
 # Offsets per block in the lateness scan; each block is sorted by one task.
 LATENESS_BLOCK = 1 << 16
@@ -111,3 +111,31 @@ def op_mix_daily(kinds: DataFrame) -> DataFrame:
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "kind",
                     F.col("records").cast("bigint").alias("records")))
+
+
+#: A value's JSON type from the start of its schema; all others are numbers.
+JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def field_profile(records: DataFrame) -> DataFrame:
+    """Every field that row images carry, by JSON type, with the number and time range of its images.
+
+    ``records`` has one row per position.  Images are read without a schema, as lists of
+    names and values, so new fields and changed types show, and a name that an image
+    repeats counts once per type.  Fields are counted before the shuffle; the result has
+    a row per field and type.  Objects that repeat a name inside a field's value need
+    ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    readable = parse_records(records, "value").where("parsed").select("timestamp", F.from_json(
+        F.col("value").cast("string"), "payload struct<before:map<string,variant>,after:map<string,variant>>", STRICT_JSON).alias("message"))
+    images = readable.select("timestamp", F.explode(F.array(*(f"message.payload.{s}" for s in SIDES))).alias("image")).where("image IS NOT NULL")
+    named = " ".join(f"WHEN kind LIKE '{schema}%' THEN '{name}'" for schema, name in JSON_TYPES.items())
+    kind = f"transform(array(schema_of_variant(e.value)), kind -> CASE WHEN kind IS NULL THEN 'null' {named} ELSE 'number' END)[0]"
+    fields = F.expr(f"array_distinct(transform(map_entries(image), e -> named_struct('field', e.key, 'json_type', {kind})))")
+    # one more entry without a name counts the images
+    entries = images.select("timestamp", F.inline(F.concat(fields, F.expr("array(named_struct('field', NULL, 'json_type', NULL))"))))
+    counts = entries.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("images"), F.min("timestamp").alias("first_timestamp"),
+                                                       F.max("timestamp").alias("last_timestamp"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("images"))).over(Window.partitionBy())
+    return counts.withColumn("all_images", total).where("field IS NOT NULL").select(
+        "field", "json_type", "images", "all_images", "first_timestamp", "last_timestamp")

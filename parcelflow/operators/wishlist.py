@@ -79,3 +79,49 @@ def top_k(df: DataFrame, k: int, order: list, rank_col: str = "rank") -> DataFra
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+#: Products of one user that meet each other at once, on average.
+BLOCK = 256
+
+
+def wished_together(pairs: DataFrame, k: int = 20) -> DataFrame:
+    """For every product the ``k`` products that share most users with it.
+
+    ``pairs`` has each ``user_id, product_id`` once.  A user's products are dealt into
+    blocks of about ``BLOCK``, and two blocks meet in one task, so that no task holds all
+    pairs of a user who wishes for very many.  Each pair is counted once, with partial
+    counts before the shuffle, and then read from both sides.  Returns ``product_id,
+    rank, related_id, common_users``, ties by smaller id.
+    """
+    sizes = pairs.groupBy("user_id").agg(F.expr(f"int((count(*) - 1) div {BLOCK})").alias("last_block"))
+    dealt = pairs.join(sizes, "user_id").withColumn("block", F.expr("int(pmod(xxhash64(product_id), last_block + 1))"))
+    low = dealt.selectExpr("user_id", "product_id AS one", "block AS low", "explode(sequence(block, last_block)) AS high")
+    high = dealt.selectExpr("user_id", "product_id AS other", "explode(sequence(0, block)) AS low", "block AS high")
+    met = low.join(high, ["user_id", "low", "high"]).where("low < high OR one < other")
+    counts = (met.groupBy(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+              .agg(F.count(F.lit(1)).alias("common_users")))
+    both = counts.select("common_users", F.inline(F.array(
+        F.struct(F.col("one").alias("product_id"), F.col("other").alias("related_id")),
+        F.struct(F.col("other").alias("product_id"), F.col("one").alias("related_id")))))
+    return first_in_group(both, "product_id", [F.desc("common_users"), F.asc("related_id")], k).select(
+        "product_id", "rank", "related_id", "common_users")
+
+
+def recommendations(pairs: DataFrame, together: DataFrame, k: int = 20) -> DataFrame:
+    """For every user the ``k`` products that go best with those on their list.
+
+    ``pairs`` has each ``user_id, product_id`` once and ``together`` is the result of
+    :func:`wished_together`.  A product scores the users it shares with each product of
+    the user that names it; what the user already wishes for is left out.  Returns
+    ``user_id, rank, product_id, score``, ties by smaller id.
+    """
+    named = pairs.join(together, "product_id").groupBy("user_id", F.col("related_id").alias("product_id")).agg(
+        F.sum("common_users").alias("score"))
+    new = named.join(pairs, ["user_id", "product_id"], "left_anti")
+    return first_in_group(new, "user_id", [F.desc("score"), F.asc("product_id")], k).select("user_id", "rank", "product_id", "score")
+
+
+def first_in_group(df: DataFrame, group: str, order: list, k: int) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with a ``rank`` from 1; tasks cut their share before the shuffle."""
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("rank") <= k)

@@ -208,3 +208,31 @@ def export_upsert_statements(spark: SparkSession, data_dir: str,
 def customer_code_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer codes that are padded, lower case, quoted or too long, with their revenue."""
     return revenue.customer_code_anomalies(_deltas(spark, data_dir))
+
+
+def cdc_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types that shipment images really carry."""
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return materialize(spark, topic_audit.field_profile(read_stored_topic(spark, topic_table(data_dir, TOPIC))),
+                           scratch_path(spark, "field-profile"))
+    finally:
+        spark.conf.set(setting, before)
+
+
+def approx_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of one week who are active again in a later one, estimated from stored daily sketches."""
+    sketches = materialize(spark, revenue.daily_customer_sketches(_deltas(spark, data_dir)), scratch_path(spark, "daily-customers"))
+    return revenue.returning_customers(sketches)
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry month's revenue as it was known at the end of every later month."""
+    return revenue.monthly_restatements(_deltas(spark, data_dir))
+
+
+def cdc_drift_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change records whose before image isn't what the shipment's previous record left."""
+    return shipments.drift_causes(_assessed(spark, data_dir))

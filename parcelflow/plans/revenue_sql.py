@@ -427,3 +427,54 @@ CDC_REVENUE_REPORT_UPDATE_MODE = f"{ARRIVALS} SELECT {_WINDOW}, {_SUMS} WHERE NO
 CDC_REVENUE_REPORT_APPEND_MODE = f"{ARRIVALS} SELECT {_WINDOW}, {_SUMS} WHERE NOT late AND closed GROUP BY {_WINDOW}"
 
 CDC_WINDOW_CORRECTIONS = f"{ARRIVALS} SELECT file_no, {_WINDOW}, {_SUMS} WHERE late GROUP BY file_no, {_WINDOW}"
+
+MONTHLY_RESTATEMENTS = deltas() + """,
+dated AS (SELECT left(entry_date, 7) AS entry_month, CAST(date_trunc('month', "timestamp") AS DATE) AS month, weight, net FROM deltas),
+months AS (
+    SELECT entry_month, unnest(generate_series(min(month), (SELECT max(month) FROM dated), INTERVAL 1 MONTH)) AS month
+    FROM dated GROUP BY entry_month
+), known AS (
+    SELECT m.entry_month, m.month, sum(d.weight) AS n, sum(d.net) AS net,
+           coalesce(sum(d.net) FILTER (d.month = m.month), 0) AS change
+    FROM months m JOIN dated d ON d.entry_month = m.entry_month AND d.month <= m.month GROUP BY ALL
+)
+SELECT entry_month, strftime(month, '%Y-%m') AS as_of_month, CAST(n AS BIGINT) AS shipment_count,
+       CAST(net AS DECIMAL(38,6)) AS net_revenue, CAST(change AS DECIMAL(38,6)) AS revenue_change
+FROM known
+"""
+
+CDC_DRIFT_CAUSES = f"""WITH {judged_records()},
+replayed AS (
+    SELECT *, CASE WHEN change_type = 'delete' THEN b_id ELSE a_id END AS shipment_id FROM judged WHERE reason IS NULL
+), followed AS (
+    SELECT r.*, lag("offset") OVER w AS previous_offset, coalesce(lag(has_after) OVER w, false) AS has_left,
+           lag(a_customer) OVER w AS l_customer, lag(a_date) OVER w AS l_date, lag(a_net) OVER w AS l_net
+    FROM replayed r WHERE shipment_id IS NOT NULL WINDOW w AS (PARTITION BY shipment_id ORDER BY "offset", "partition")
+)
+SELECT "partition", "offset", "timestamp", shipment_id, previous_offset,
+       CASE WHEN has_left THEN l_customer END AS left_customer_id, CASE WHEN has_left THEN l_date END AS left_entry_date,
+       CASE WHEN has_left THEN CAST(l_net AS DECIMAL(38,6)) END AS left_net,
+       CASE WHEN has_before THEN b_customer END AS before_customer_id, CASE WHEN has_before THEN b_date END AS before_entry_date,
+       CASE WHEN has_before THEN CAST(b_net AS DECIMAL(38,6)) END AS before_net
+FROM followed
+WHERE has_left <> has_before OR (has_left AND (l_customer <> b_customer OR l_date <> b_date OR l_net <> b_net))
+"""
+
+CDC_FIELD_PROFILE = f"""WITH {judged_records()},
+pictured AS (
+    SELECT "partition", "offset", "timestamp", side, json_extract(j, '$.payload.' || side) AS image
+    FROM env, (VALUES ('before'), ('after')) s(side)
+    WHERE parsed AND json_type(j, '$.payload.' || side) = 'OBJECT'
+), fields AS (
+    SELECT "partition", "offset", side, "timestamp", unnest(json_keys(image)) AS field, image FROM pictured
+), typed AS (
+    SELECT DISTINCT "partition", "offset", side, "timestamp", field,
+           CASE json_type(json_extract(image, '$."' || field || '"'))
+                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+    FROM fields
+)
+SELECT field, json_type, count(*) AS images, (SELECT count(*) FROM pictured) AS all_images,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM typed GROUP BY field, json_type
+"""

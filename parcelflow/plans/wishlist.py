@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.operators import cleaning, wishlist
 from parcelflow.session import scratch_path
-from parcelflow.sinks.tables import write_table
+from parcelflow.sinks.tables import materialize, write_table
 from parcelflow.sources.text import read_line_table, scan_line_sources
 
 LINE_TABLES = ("user_lines", "product_lines", "wish_lines", "roster_lines")
@@ -92,3 +92,20 @@ def top_wished_products(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 def wishes_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid wishes and distinct products per user id."""
     return wishlist.wishes_per_user(_wishes(spark, data_dir))
+
+
+def _distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user and valid product that the user wishes for, once."""
+    return materialize(spark, join_wishlist_products(spark, data_dir).select("user_id", "product_id").distinct(),
+                       scratch_path(spark, "wished-pairs"))
+
+
+def products_wished_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the 20 most often wished for by the same users."""
+    return wishlist.wished_together(_distinct_pairs(spark, data_dir))
+
+
+def wishlist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the 20 products to suggest next."""
+    pairs = _distinct_pairs(spark, data_dir)
+    return wishlist.recommendations(pairs, wishlist.wished_together(pairs))
