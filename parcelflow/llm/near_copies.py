@@ -5,11 +5,12 @@ minima give candidate pairs; two low bits of each minimum, packed into words,
 estimate a pair's similarity by counting bits; what may reach the threshold is
 compared on the full shingle sets.
 
-Large groups are never expanded into all pairs.  In a first pass the members of
-a bucket are compared with one of them, picked by hash.  Members that are already
-connected need no further comparisons: later passes only compare members of a
-bucket that are still in different components, first those whose estimate says
-that they are linked, then all that may be.
+Large groups are never expanded into all pairs.  The members of a bucket are first
+estimated against one of them, picked by hash, and each text is compared in full with
+the most similar only; then the most similar pair of any two groups that may still
+belong together.  Texts of a bucket that are in different groups after that are paired
+by their rarest shingles: two texts at the threshold share one of the rarest that each
+has, so a text with many shingles of its own meets few others, however large its bucket.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,9 @@ from parcelflow.sinks.tables import materialize
 PACKED = 252
 LOW_BITS = 2
 #: Standard errors of the estimate by which a pair may fall short and still be compared in full.
-SLACK = 4
+SLACK = 5
+#: One in so many texts is looked at for shingles that are common, which only decides how few pairs are made.
+SAMPLE = 16
 #: Picked members that a text is compared with in the first pass, at most; later passes have the rest.
 PICKS = 12
 
@@ -109,24 +113,61 @@ def signatures(docs: DataFrame, banding: Banding) -> DataFrame:
 STRANGE = 0xA5A5F00DCAFE1234
 
 
-def may_link(banding: Banding, least: float) -> Column:
-    """Whether sides ``x`` and ``y`` have sizes that allow the threshold and an estimate of ``least``."""
+def estimate() -> Column:
+    """The similarity of sides ``x`` and ``y`` by their packed bits, less the share that agrees by chance."""
     words = -(-PACKED // 32)
     differ = " + ".join(
         f"bit_count(((x.packed[{i}] ^ y.packed[{i}]) | shiftrightunsigned(x.packed[{i}] ^ y.packed[{i}], 1))"
         f" & {0x5555555555555555}L)" for i in range(words))
     blind = 2.0 ** -LOW_BITS
-    return F.expr(
-        f"100 * least(x.n_shingles, y.n_shingles) >= {banding.percent} * greatest(x.n_shingles, y.n_shingles)"
-        f" and (1 - ({differ}) / {PACKED}D - {blind}D) / {1 - blind}D >= {least}D")
+    return F.expr(f"(1 - ({differ}) / {PACKED}D - {blind}D) / {1 - blind}D")
+
+
+def may_link(banding: Banding) -> Column:
+    """Whether the sizes and the estimate of sides ``x`` and ``y`` allow the threshold."""
+    sizes = f"100 * least(x.n_shingles, y.n_shingles) >= {banding.percent} * greatest(x.n_shingles, y.n_shingles)"
+    return F.expr(sizes) & (estimate() >= banding.least_estimate)
+
+
+def common_shingles(spark: SparkSession, texts: DataFrame) -> Broadcast:
+    """A map of 2 ** 26 bits with those of shingles that several texts of a sample have."""
+    def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"shingles": pa.array([x.view(np.int64) for x in shingle_sets(batch["text"])], pa.list_(pa.int64()))})
+
+    sample = map_text(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0), listed, "shingles array<long>")
+    often = sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    place = F.pmod("shingle", F.lit(2**26))
+    rows = often.groupBy(F.floor(place / 32768).cast("int").alias("row")).agg(F.bitmap_construct_agg(place % 32768).alias("bits")).collect()
+    bits = np.zeros((2048, 4096), np.uint8)
+    for row in rows:
+        bits[row.row] = np.frombuffer(row.bits, np.uint8)
+    return spark.sparkContext.broadcast(bits.ravel())
+
+
+def rarest(texts: DataFrame, percent: int, common: Broadcast) -> DataFrame:
+    """``doc_id, shingle``: so many of each text's rarest shingles that texts at ``percent`` similarity share one."""
+    def first(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bits, lists = common.value, []
+        for values in shingle_sets(batch["text"]):
+            place = (values & np.uint64(2**26 - 1)).astype(np.int64)
+            order = np.lexsort((values, bits[place >> 3] >> (place & 7).astype(np.uint8) & 1))
+            lists.append(values[order[:len(values) + percent * -len(values) // 100 + 1]].view(np.int64))
+        return pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(lists, pa.list_(pa.int64()))})
+
+    return map_text(texts, first, "doc_id long, shingles array<long>").select("doc_id", F.explode("shingles").alias("shingle"))
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, text`` as bytes of the ids in ``wanted``; other texts are not moved."""
+    return (marked(docs.select("doc_id", F.col("text").cast("binary").alias("text")), ["doc_id"], wanted)
+            .join(wanted, "doc_id", "left_semi"))
 
 
 def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the threshold."""
     pairs = materialize(spark, pairs, scratch_path(spark, "pairs"))
     wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
-    texts = (marked(docs.select("doc_id", F.col("text").cast("binary").alias("text")), ["doc_id"], wanted)
-             .join(wanted, "doc_id", "left_semi"))
+    texts = texts_of(docs, wanted)
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": batch["doc_id"],
@@ -172,25 +213,43 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
     tried = (entries.join(entries.groupBy("key").agg(pick), "key").where("doc_id != pick.hub")
              .groupBy(F.col("doc_id").alias("a")).agg(F.collect_set("pick").alias("picks"))
              .select("a", F.explode(F.slice(F.array_sort("picks"), 1, PICKS)).alias("pick")).select("a", F.col("pick.hub").alias("b")))
-    likely = (tried.join(light.alias("x"), F.col("a") == F.col("x.doc_id"))
-              .join(light.alias("y"), F.col("b") == F.col("y.doc_id")).where(may_link(banding, banding.least_estimate)).select("a", "b"))
-    links = materialize(spark, confirmed(spark, docs, likely, percent), scratch_path(spark, "confirmed"))
-    joined = materialize(spark, components(spark, links), scratch_path(spark, "components"))
-
-    for least in (percent / 100, banding.least_estimate):
-        placed = entries.join(joined, entries.doc_id == joined.id, "left").select(
-            "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        apart = placed.join(split.select("key"), "key", "left_semi").join(light, "doc_id")
-        apart = materialize(spark, apart, scratch_path(spark, "apart"))
-        rest = (apart.alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key"))
-                                      & (F.col("x.component") < F.col("y.component")) & may_link(banding, least))
-                .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-        more = materialize(spark, confirmed(spark, docs, rest, percent), scratch_path(spark, "confirmed"))
+    likely = (tried.join(light.alias("x"), F.col("a") == F.col("x.doc_id")).join(light.alias("y"), F.col("b") == F.col("y.doc_id"))
+              .where(may_link(banding)).select("a", "b", estimate().alias("estimate")))
+    likely = materialize(spark, likely, scratch_path(spark, "likely"))
+    links = spark.createDataFrame([], "a long, b long")
+    joined = components(spark, links)
+
+    def link(pairs: DataFrame) -> None:
+        nonlocal links, joined
+        more = materialize(spark, confirmed(spark, docs, pairs, percent), scratch_path(spark, "confirmed"))
         if not more.isEmpty():
             links = links.unionByName(more)
             joined = materialize(spark, components(spark, links), scratch_path(spark, "components"))
 
+    def component(ids: DataFrame, column: str, name: str) -> DataFrame:
+        found = joined.select(F.col("id").alias(column), F.col("component").alias(name))
+        return ids.join(found, column, "left").withColumn(name, F.coalesce(name, column))
+
+    nearest = likely.groupBy("a").agg(F.max(F.struct("estimate", "b")).alias("best")).select("a", "best.b")
+    nearest = materialize(spark, nearest, scratch_path(spark, "nearest"))
+    link(nearest)
+    across = component(component(likely.join(nearest, ["a", "b"], "left_anti"), "a", "one"), "b", "two").where("one != two")
+    link(across.groupBy(F.least("one", "two"), F.greatest("one", "two")).agg(F.max(F.struct("estimate", "a", "b")).alias("best"))
+         .select("best.a", "best.b"))
+
+    placed = component(entries, "doc_id", "component")
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.join(split.select("key"), "key", "left_semi").select("doc_id", "component").distinct()
+    apart = materialize(spark, apart, scratch_path(spark, "apart"))
+    texts = texts_of(docs, apart.select("doc_id"))
+    rare = rarest(texts, percent, common_shingles(spark, texts)).join(apart, "doc_id")
+    rare = materialize(spark, rare, scratch_path(spark, "rare"))
+    met = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    meeting = materialize(spark, rare.join(met.select("shingle"), "shingle", "left_semi").join(light, "doc_id"), scratch_path(spark, "meeting"))
+    link(meeting.alias("x").join(meeting.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                 & (F.col("x.component") < F.col("y.component")) & may_link(banding))
+         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+
     found = same.join(joined, same.one == joined.id, "left").select("digest", F.coalesce("component", "one").alias("group"))
     return (signed.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
