@@ -38,8 +38,8 @@ LOW_BITS = 2
 SLACK = 5
 #: One in so many texts is looked at for shingles that are common, which only decides how few pairs are made.
 SAMPLE = 16
-#: Picked members that a text is compared with in the first pass, at most; later passes have the rest.
-PICKS = 12
+#: Picked members that a text is estimated against, at most; its rarest shingles find the rest.
+PICKS = 4
 
 
 @dataclass(frozen=True)
@@ -158,13 +158,15 @@ def rarest(texts: DataFrame, percent: int, common: Broadcast) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, text`` as bytes of the ids in ``wanted``; other texts are not moved."""
-    return (marked(docs.select("doc_id", F.col("text").cast("binary").alias("text")), ["doc_id"], wanted)
-            .join(wanted, "doc_id", "left_semi"))
+    """``doc_id, text`` as bytes of the ids in ``wanted`` and a few others; no text is moved."""
+    return marked(docs.select("doc_id", F.col("text").cast("binary").alias("text")), ["doc_id"], wanted)
 
 
-def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets reach the threshold."""
+def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: int, repeats: bool) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets reach the threshold.
+
+    ``repeats`` says that rows of ``docs`` may repeat an id with the same text.
+    """
     pairs = materialize(spark, pairs, scratch_path(spark, "pairs"))
     wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     texts = texts_of(docs, wanted)
@@ -173,8 +175,8 @@ def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: i
         return pa.record_batch({"doc_id": batch["doc_id"],
                                 "shingles": pa.array([x.tobytes() for x in shingle_sets(batch["text"])], pa.binary())})
 
-    full = materialize(spark, map_text(texts, sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]),
-                       scratch_path(spark, "shingles"))
+    full = map_text(texts, sets, "doc_id long, shingles binary")
+    full = materialize(spark, full.dropDuplicates(["doc_id"]) if repeats else full, scratch_path(spark, "shingles"))
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         keep = []
@@ -200,10 +202,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
     """
     banding = Banding(percent)
     signed = materialize(spark, signatures(docs, banding), scratch_path(spark, "signatures"))
+    repeats = not signed.groupBy("doc_id").count().where("count > 1").isEmpty()
     same = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("one"))
     same = materialize(spark, same, scratch_path(spark, "same"))
-    ones = signed.join(same, (signed.doc_id == same.one) & (signed.digest == same.digest), "left_semi").dropDuplicates(["doc_id"])
-    ones = materialize(spark, ones, scratch_path(spark, "distinct"))
+    ones = signed.join(same, (signed.doc_id == same.one) & (signed.digest == same.digest), "left_semi")
+    ones = materialize(spark, ones.dropDuplicates(["doc_id"]) if repeats else ones, scratch_path(spark, "distinct"))
     light = ones.select("doc_id", "n_shingles", "packed")
 
     entries = ones.select("doc_id", F.explode("keys").alias("key"))
@@ -221,7 +224,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
 
     def link(pairs: DataFrame) -> None:
         nonlocal links, joined
-        more = materialize(spark, confirmed(spark, docs, pairs, percent), scratch_path(spark, "confirmed"))
+        more = materialize(spark, confirmed(spark, docs, pairs, percent, repeats), scratch_path(spark, "confirmed"))
         if not more.isEmpty():
             links = links.unionByName(more)
             joined = materialize(spark, components(spark, links), scratch_path(spark, "components"))
@@ -243,7 +246,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
     apart = materialize(spark, apart, scratch_path(spark, "apart"))
     texts = texts_of(docs, apart.select("doc_id"))
     rare = rarest(texts, percent, common_shingles(spark, texts)).join(apart, "doc_id")
-    rare = materialize(spark, rare, scratch_path(spark, "rare"))
+    rare = materialize(spark, rare.distinct() if repeats else rare, scratch_path(spark, "rare"))
     met = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     meeting = materialize(spark, rare.join(met.select("shingle"), "shingle", "left_semi").join(light, "doc_id"), scratch_path(spark, "meeting"))
     link(meeting.alias("x").join(meeting.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
