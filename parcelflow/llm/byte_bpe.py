@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelflow.llm.batches import map_text, texts
 from parcelflow.llm.vocabulary import SPLIT, chunks, read_ranks, ship, shipped
 
-#: States and token pairs, and encoded strings, that a task process remembers.
-REMEMBERED, REMEMBERED_STRINGS = 250_000, 500_000
+#: States and token pairs that a task process remembers, and encoded strings of each of two generations.
+REMEMBERED, REMEMBERED_STRINGS = 250_000, 300_000
 START = -1
 BYTES = [bytes((b,)) for b in range(256)]
 
@@ -172,12 +172,16 @@ def decode(ids: Iterable[int], tokens: dict[int, bytes], step: int = 4096) -> It
     """Stream the text of ids, ``step`` tokens at a time."""
     stream, ids = Utf8Stream(), list(ids)
     for start in range(0, len(ids), step):
-        yield stream.feed(b"".join(tokens[i] for i in ids[start:start + step]))
+        yield stream.feed(b"".join(map(tokens.__getitem__, ids[start:start + step])))
     yield stream.close()
 
 
 class Encoder:
-    """Whole texts to ids and back, remembering the ids of each chunk."""
+    """Whole texts to ids and back, remembering the ids of each chunk.
+
+    When as many strings are known as may be, they become the older generation; those
+    that come up again are taken over from there, and the rest are forgotten next time.
+    """
 
     def __init__(self, path: str):
         import regex
@@ -185,6 +189,7 @@ class Encoder:
         self.transducer = Transducer(read_ranks(path))
         self.matches = regex.compile(SPLIT).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         known, out = self.known.get, []
@@ -193,19 +198,22 @@ class Encoder:
         return out
 
     def learn(self, chunk: str) -> tuple[int, ...]:
-        """Encode a chunk not seen before; its matches may have been."""
-        known = self.known
-        if len(known) >= REMEMBERED_STRINGS:
-            known.clear()
-        ids = []
-        for match in self.matches(chunk):
-            part = known.get(match)
-            if part is None:
-                part = known[match] = tuple(self.transducer.encode(match.encode()))
-            ids += part
-        known[chunk] = found = tuple(ids)
+        """Encode a chunk that is not among the known ones; its matches may be."""
+        if len(self.known) >= REMEMBERED_STRINGS:
+            self.known, self.older = {}, self.known
+        found = self.older.get(chunk)
+        if found is None:
+            matches = self.matches(chunk)
+            found = self.encode_match(chunk) if len(matches) == 1 else tuple(i for match in matches for i in self.encode_match(match))
+        self.known[chunk] = found
         return found
 
+    def encode_match(self, match: str) -> tuple[int, ...]:
+        part = self.known.get(match) or self.older.get(match)
+        if part is None:
+            part = self.known[match] = tuple(self.transducer.encode(match.encode()))
+        return part
+
 
 @lru_cache(maxsize=1)
 def task_encoder(name: str) -> Encoder:
