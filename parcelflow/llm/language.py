@@ -7,8 +7,6 @@ mean over its bytes.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +25,6 @@ STEPS, ROWS, RATE = 160, 384, 0.03
 SLICE = 768 << 10
 HELD = 4 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def cut(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -168,7 +165,7 @@ def predict(network: Network | None, column: pa.Array) -> tuple[list[str], np.nd
     sums = np.add.reduceat(by_window, (np.cumsum(count) - count)[filled], axis=0)
     sums /= sums.sum(axis=1, keepdims=True)
     for i, row in zip(filled, sums):
-        if LETTER.search(column[int(i)].as_py().decode("utf-8", "replace")):
+        if any(map(str.isalpha, column[int(i)].as_py().decode("utf-8", "replace"))):
             best = int(row.argmax())
             names[i], scores[i] = network.languages[best], min(float(row[best]), 1.0)
     return names, scores

@@ -11,7 +11,7 @@ from parcelflow.llm import language, personal_data, quality, toxicity
 from parcelflow.sources.tables import read_table
 
 #: Rows with missing or empty values, one very long text and a repeated row; made up for the tests.
-ODD = [(900001, None, None, None, None), (900002, "", "en", "s", 0), (900003, "12 34 !?", None, "s", 8),
+ODD = [(900001, None, None, None, None), (900002, "", "en", "s", 0), (900003, "12 34 !?", None, "s", 8), (900006, "½ ② ² 10", None, "s", 8),
        (900004, "word " * 40000, "en", None, 200000), (900005, "same", "fr", "s", 4), (900005, "same", "fr", "s", 4)]
 
 
@@ -52,8 +52,8 @@ def test_language_of_held_out_documents(spark, tables):
     right, total = found.where("held_out and doc_id < 900000").join(docs.select("doc_id", "lang"), "doc_id").selectExpr(
         "sum(int(lang = lang_pred))", "count(*)").first()
     assert right > 0.98 * total
-    odd = {r.doc_id: (r.lang_pred, r.score) for r in found.where("doc_id in (900001, 900002, 900003)").collect()}
-    assert odd == {i: ("und", 0.0) for i in (900001, 900002, 900003)}
+    odd = {r.doc_id: (r.lang_pred, r.score) for r in found.where("doc_id in (900001, 900002, 900003, 900006)").collect()}
+    assert odd == {i: ("und", 0.0) for i in (900001, 900002, 900003, 900006)}
 
 
 def test_network_slopes_match_differences():
