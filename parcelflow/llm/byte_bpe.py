@@ -22,7 +22,7 @@ from parcelflow.llm.batches import map_text, texts
 from parcelflow.llm.vocabulary import SPLIT, chunks, read_ranks, ship, shipped
 
 #: States and token pairs that a task process remembers, and encoded strings of each of two generations.
-REMEMBERED, REMEMBERED_STRINGS = 250_000, 300_000
+REMEMBERED, REMEMBERED_STRINGS = 500_000, 300_000
 START = -1
 BYTES = [bytes((b,)) for b in range(256)]
 
@@ -33,7 +33,9 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.open_ends = {t[:n] for t in ranks for n in range(1, len(t))}
+        #: What each beginning of a token is: twice its id if it is a token itself, else -2; one more if a longer token begins so.
+        self.begun = {t[:n]: -1 for t in ranks for n in range(1, len(t))}
+        self.begun |= {t: 2 * i + (t in self.begun) for t, i in ranks.items()}
         self.apart: dict[tuple[int, int], bool] = {}
         self.clear()
 
@@ -86,12 +88,15 @@ class Transducer:
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte and the tokens that have become final."""
         pending, last = self.pending[state] + BYTES[byte], self.lasts[state]
-        size, newest, live = len(pending), None, []
+        size, newest, live, known = len(pending), None, [], self.begun.get
         for start in self.live[state]:
-            rest = pending[start:]
-            if rest in self.open_ends:
+            begun = known(pending[start:])
+            if begun is None:
+                continue
+            if begun & 1:
                 live.append(start)
-            if newest is None and (token := self.ranks.get(rest)) is not None:
+            if newest is None and begun >= 0:
+                token = begun >> 1
                 fits = self.apart.get((last[start], token))
                 if self.may_follow(last[start], token) if fits is None else fits:
                     newest = token
@@ -203,8 +208,11 @@ class Encoder:
             self.known, self.older = {}, self.known
         found = self.older.get(chunk)
         if found is None:
-            matches = self.matches(chunk)
-            found = self.encode_match(chunk) if len(matches) == 1 else tuple(i for match in matches for i in self.encode_match(match))
+            if chunk.isascii() and chunk.removeprefix(" ").isalpha():  # one match, as the pattern would find
+                found = self.transducer.encode(chunk.encode())
+            else:
+                found = [i for match in self.matches(chunk) for i in self.encode_match(match)]
+            found = tuple(found)
         self.known[chunk] = found
         return found
 
