@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.decimals import DECIMAL_TYPE
-from parcelflow.operators.cdc import accepted
+from parcelflow.functions.decimals import DECIMAL_TYPE, decode_variable_scale
+from parcelflow.operators.cdc import STRICT_JSON, accepted
+
+# What a waybill charges before VAT: surcharge and freight.
+CHARGE_SCHEMA = "payload struct<after:struct<phu_phi:string,tong_cuoc_vnd:struct<scale:string,value:string>>>"
 
 
 def _replayed(assessed: DataFrame) -> DataFrame:
@@ -17,8 +20,8 @@ def _replayed(assessed: DataFrame) -> DataFrame:
         .otherwise(F.col("after_shipment_id"))).where(F.col("shipment_id").isNotNull())
 
 
-def current_shipments(assessed: DataFrame) -> DataFrame:
-    """Latest state of every shipment whose last accepted record is not a delete.
+def current_shipments(assessed: DataFrame, *also: str) -> DataFrame:
+    """Latest state of every shipment whose last accepted record is not a delete; columns named in ``also`` are kept.
 
     Records of one shipment are ordered by offset and the highest wins, even
     when it re-sends an old value.  One aggregation keyed by shipment id
@@ -37,7 +40,7 @@ def current_shipments(assessed: DataFrame) -> DataFrame:
                 F.col("after_entry_date").alias("entry_date"),
                 F.coalesce(F.col("after_gross"), F.lit(0)).cast("bigint").alias("gross"),
                 F.coalesce(F.col("after_vat"), F.lit(0).cast(DECIMAL_TYPE)).alias("vat"),
-                F.col("after_net").alias("net"),
+                F.col("after_net").alias("net"), *also,
             )).alias("last"),
         )
     )
@@ -47,7 +50,29 @@ def current_shipments(assessed: DataFrame) -> DataFrame:
                     F.col("last.net").cast(DECIMAL_TYPE).alias("net"),
                     F.col("last.offset").alias("last_offset"),
                     F.col("last.timestamp").alias("last_timestamp"),
-                    F.col("changes").cast("bigint").alias("changes")))
+                    F.col("changes").cast("bigint").alias("changes"), *(f"last.{column}" for column in also)))
+
+
+def with_charges(records: DataFrame) -> DataFrame:
+    """Raw records with ``charged``, the surcharge and freight of the after image as text."""
+    message = F.from_json(F.col("value").cast("string"), CHARGE_SCHEMA, STRICT_JSON)
+    return records.withColumn("charged", message["payload"]["after"])
+
+
+def revenue_audit(assessed: DataFrame) -> DataFrame:
+    """Current shipments whose net amount isn't the waybill's own charge before VAT.
+
+    ``assessed`` keeps ``charged`` of :func:`with_charges`.  The charge is freight
+    plus surcharge, and unknown without a readable freight; such shipments are
+    listed too.  A shipment without VAT is overstated by the VAT inside its gross amount.
+    """
+    current = current_shipments(assessed, "charged", "after_has_vat").withColumns({
+        "scale": F.expr("try_cast(charged.tong_cuoc_vnd.scale AS INT)"), "value": F.col("charged.tong_cuoc_vnd.value")})
+    surcharge = F.expr(f"coalesce(try_cast(charged.phu_phi AS {DECIMAL_TYPE}), 0)")
+    charge = (decode_variable_scale("scale", "value") + surcharge).cast(DECIMAL_TYPE)
+    return (current.withColumn("charge", charge).where("charge IS NULL OR net != charge")
+            .select("shipment_id", "customer_id", "entry_date", "gross", "vat", "net", "charge", (~F.col("after_has_vat")).alias("vat_missing"),
+                    (F.col("net") - F.col("charge")).cast(DECIMAL_TYPE).alias("overstated")))
 
 
 def shipment_history(assessed: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC).select(*RECORD_COLUMNS)
 
 
-def parsed_records(records: DataFrame) -> DataFrame:
-    """Parse raw records and keep one per position."""
-    return cdc.distinct_records(cdc.parse_records(records))
+def parsed_records(records: DataFrame, *also: str) -> DataFrame:
+    """Parse raw records and keep one per position, with the columns named in ``also``."""
+    return cdc.distinct_records(cdc.parse_records(records, *also))
 
 
 def assessed_records(records: DataFrame, vat_encoding: str = "base64") -> DataFrame:
@@ -118,6 +118,12 @@ def cdc_current_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments.current_shipments(_assessed(spark, data_dir))
 
 
+def cdc_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current shipments whose reported revenue differs from the waybill's charge before VAT."""
+    records = shipments.with_charges(raw_records(spark, data_dir))
+    return shipments.revenue_audit(cdc.assess_changes(parsed_records(records, "charged")))
+
+
 def cdc_shipment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state a shipment has had, with the records that began and ended it."""
     return shipments.shipment_history(_assessed(spark, data_dir))

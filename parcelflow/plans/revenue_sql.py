@@ -205,7 +205,7 @@ FROM judged
 WHERE reason IS NULL AND change_type = 'update' AND b_net <> a_net
 """
 
-CDC_CURRENT_SHIPMENTS = f"""WITH {judged_records()},
+LATEST_RECORDS = f"""WITH {judged_records()},
 accepted AS (
     SELECT *, CASE WHEN change_type = 'delete' THEN b_id ELSE a_id END AS shipment_id
     FROM judged WHERE reason IS NULL
@@ -213,7 +213,9 @@ accepted AS (
     SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY "offset" DESC, "partition" DESC) AS rn,
            count(*) OVER (PARTITION BY shipment_id) AS changes
     FROM accepted WHERE shipment_id IS NOT NULL
-)
+)"""
+
+CDC_CURRENT_SHIPMENTS = LATEST_RECORDS + """
 SELECT shipment_id, a_customer AS customer_id, a_date AS entry_date,
        coalesce(a_gross, 0) AS gross, CAST(coalesce(a_vat, 0) AS DECIMAL(38,6)) AS vat,
        CAST(a_net AS DECIMAL(38,6)) AS net, "offset" AS last_offset, "timestamp" AS last_timestamp,
@@ -221,6 +223,21 @@ SELECT shipment_id, a_customer AS customer_id, a_date AS entry_date,
 FROM ranked WHERE rn = 1 AND change_type <> 'delete'
 """
 
+CDC_REVENUE_AUDIT = LATEST_RECORDS + f""",
+charges AS (
+    SELECT ranked.*, TRY_CAST(json_extract_string(j, '$.payload.after.tong_cuoc_vnd.scale') AS INTEGER) AS f_scale,
+           json_extract_string(j, '$.payload.after.tong_cuoc_vnd.value') AS f_value,
+           coalesce(TRY_CAST(json_extract_string(j, '$.payload.after.phu_phi') AS BIGINT), 0) AS surcharge
+    FROM ranked JOIN env USING (topic, "partition", "offset") WHERE rn = 1 AND change_type <> 'delete'
+), charged AS (
+    SELECT *, CAST({_vat('f', 'base64')} + surcharge AS DECIMAL(38,6)) AS charge FROM charges
+)
+SELECT shipment_id, a_customer AS customer_id, a_date AS entry_date, coalesce(a_gross, 0) AS gross,
+       CAST(coalesce(a_vat, 0) AS DECIMAL(38,6)) AS vat, CAST(a_net AS DECIMAL(38,6)) AS net, charge,
+       NOT a_has_vat AS vat_missing, CAST(a_net - charge AS DECIMAL(38,6)) AS overstated
+FROM charged WHERE charge IS NULL OR a_net <> charge
+"""
+
 CDC_SHIPMENT_HISTORY = f"""WITH {judged_records()},
 replayed AS (
     SELECT CASE WHEN change_type = 'delete' THEN b_id ELSE a_id END AS shipment_id, "offset", "timestamp",

@@ -5,9 +5,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from parcelflow.operators import cdc, shipments
-from parcelflow.plans.revenue import assessed_records
+from parcelflow.plans.revenue import assessed_records, parsed_records
 
-from tests.cdc_messages import RECORD_SCHEMA, image, message, record
+from tests.cdc_messages import RECORD_SCHEMA, image, message, record, vat
 
 
 def topic(spark, records):
@@ -159,3 +159,17 @@ def test_impossible_times_are_rejected(spark):
     recs = [record(message(after=image(date=t), op="c"), offset=i) for i, t in enumerate(times)]
     assessed = cdc.assess_changes(cdc.parse_records(spark.createDataFrame(recs, RECORD_SCHEMA)))
     assert [r.reason for r in assessed.orderBy("offset").collect()] == list(times.values())
+
+
+def test_revenue_audit_compares_with_the_waybills_charge(spark):
+    # made-up waybills of 33,000 with VAT of 3,000, freight of 25,000 and a surcharge of 5,000
+    agrees = {"gross": 33000, "vat_cents": 300000, "tong_cuoc_vnd": vat(2500000), "phu_phi": 5000}
+    cases = [agrees, agrees | {"vat_cents": None}, agrees | {"phu_phi": None}, agrees | {"tong_cuoc_vnd": None},
+             agrees | {"tong_cuoc_vnd": {"scale": 2, "value": "?"}}, agrees | {"gross": 30000}]
+    recs = [record(message(after=image(sid=n, **case), op="c"), offset=n) for n, case in enumerate(cases)]
+    # a shipment that disagreed and was corrected, one that was deleted, and a copy of a record
+    recs += [record(message(before=image(sid=5, **cases[5]), after=image(sid=5, **agrees), op="u"), offset=9),
+             record(message(before=image(sid=4, **cases[4]), op="d"), offset=10), recs[1]]
+    assessed = cdc.assess_changes(parsed_records(shipments.with_charges(topic(spark, recs)), "charged"))
+    found = {r.shipment_id: (r.charge, r.vat_missing, r.overstated) for r in shipments.revenue_audit(assessed).collect()}
+    assert found == {1: (30000, True, 3000), 2: (25000, False, 5000), 3: (None, False, None)}
