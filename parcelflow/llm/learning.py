@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 #: Rows of a sample, at most, however many labels share them.
 LARGEST = 60_000
+#: Labels whose documents are thinned out before they are ranked, most frequent first; another has less than a thousandth of all.
+FREQUENT = 1000
 
 
 def fold(parts: int) -> Column:
@@ -16,27 +18,38 @@ def fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
-def sample_rows(docs: DataFrame, labels: DataFrame, label: str, per_class: int, *columns: str) -> list[Row]:
+def thinned(known: DataFrame, per_class: int) -> DataFrame:
+    """``known`` without most rows of frequent labels, so that no task ranks them all.
+
+    Hashes are even, so the lowest of them hold four times the rows wanted.
+    """
+    wanted = 4 * per_class
+    counts = known.groupBy("label").count().where(F.col("count") > wanted).orderBy(F.desc("count"), "label").limit(FREQUENT)
+    bound = counts.select("label", (F.lit(2.0**64 * wanted) / F.col("count") - 2.0**63).alias("bound"))
+    return known.join(F.broadcast(bound), "label", "left").where(
+        F.col("bound").isNull() | (F.xxhash64("doc_id").cast("double") <= F.col("bound"))).drop("bound")
+
+
+def sampled(docs: DataFrame, labels: DataFrame, label: str, per_class: int, *columns: str) -> DataFrame:
     """Up to ``per_class`` rows of each value of an integer or text label, chosen by hash.
 
     ``labels`` has ``doc_id`` and the label.  Rows have ``doc_id``, ``text`` as
-    bytes, the named columns and ``label``.  Only this bounded sample reaches the
-    driver; it is the same in every run.  It has ``LARGEST`` rows at most: labels too
+    bytes, the named columns and ``label``.  The sample is the same in every run.  It has ``LARGEST`` rows at most: labels too
     many for ``per_class`` rows each get equal shares.  A document labelled twice
     counts for its largest label; null labels and texts are left out.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
+    known = thinned(known, per_class)
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class)
     chosen = chosen.orderBy("place", F.xxhash64("doc_id"), "doc_id").limit(LARGEST).drop("place")
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text"), *columns).where("text is not null")
-            .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect())
-    return sorted(rows, key=lambda r: r.doc_id)
+    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"), *columns).where("text is not null")
+            .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[bytes], np.ndarray]:
-    """The texts and labels of :func:`sample_rows`."""
-    rows = sample_rows(docs, labels, label, per_class)
+    """The texts and labels of :func:`sampled`, which alone reach the driver."""
+    rows = sorted(sampled(docs, labels, label, per_class).collect(), key=lambda r: r.doc_id)
     return [bytes(r.text) for r in rows], np.array([r.label for r in rows])
 
 

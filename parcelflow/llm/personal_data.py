@@ -232,14 +232,14 @@ def render(spans: list[Span]) -> str:
 
 
 def train_field(docs: DataFrame, sample: int = SAMPLE) -> Field:
-    """Train on pieces of a bounded sample of documents, labelled by the patterns.
+    """Train on the first 500 pieces of each document in a bounded sample, chosen by hash and labelled by the patterns.
 
     Repeats of known numbers are left out: the patterns miss them, so they would
     teach the field that a number's repeat is none.
     """
     def examples(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        rows = defaultdict(list)
-        for text in texts(batch):
+        keys, rows = [], defaultdict(list)
+        for key, text in zip(batch["key"].to_pylist(), texts(batch)):
             base = pattern_spans(text)
             again = set(repeats(text, base))
             units = [unit for unit in pieces(text, base) if unit not in again][:500]
@@ -248,13 +248,16 @@ def train_field(docs: DataFrame, sample: int = SAMPLE) -> Field:
                 for name, value in (("x", x), ("chain", chain), ("skips", skips)):
                     rows[name].append(value.ravel().astype(float))
                 rows["y"].append([float(k + 1) for _, k, _ in units])
-        return pa.record_batch({k: pa.array(v, pa.list_(pa.float64())) for k, v in rows.items()}) if rows else None
+                keys.append(key)
+        return pa.record_batch({"key": pa.array(keys, pa.int64()), **{k: pa.array(v, pa.list_(pa.float64())) for k, v in rows.items()}}) if rows else None
 
-    some = docs.select("text").where(F.col("text").rlike("[0-9@]")).limit(sample)
-    found = map_text(some, examples, "x array<double>, chain array<double>, skips array<double>, y array<double>").collect()
+    candidates = docs.select("text", F.xxhash64("doc_id", "text").alias("key")).where(F.col("text").rlike("[0-9@]"))
+    chosen = candidates.select("key").distinct().orderBy("key").limit(sample)
+    some = candidates.join(F.broadcast(chosen), "key").dropDuplicates(["key"])
+    found = map_text(some, examples, "key long, x array<double>, chain array<double>, skips array<double>, y array<double>").collect()
     field = Field()
     field.train([(np.array(r.x).reshape(len(r.y), -1), np.array(r.y, int),
-                  np.array(r.chain, int).reshape(-1, 2), np.array(r.skips, int).reshape(-1, 2)) for r in found])
+                  np.array(r.chain, int).reshape(-1, 2), np.array(r.skips, int).reshape(-1, 2)) for r in sorted(found, key=lambda r: r.key)])
     return field
 
 

@@ -1,13 +1,14 @@
 """Text quality by co-training two classifiers with separate views of a document.
 
-One classifier sees the text's characters and repetition, the other what is
-known about the page without reading it: size, layout, source and language.
+One classifier sees the text: its characters, words, lines and repetition.  The
+other sees what is known about the page without reading it: size, source and language.
 Over several rounds each labels the unlabelled texts it is surest of for the
 other.  A last regression on labelled texts calibrates and combines the two.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from dataclasses import dataclass
 
@@ -16,26 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelflow.llm.batches import slices
-from parcelflow.llm.learning import fit_logistic, fold, sample_rows, sigmoid
+from parcelflow.llm.batches import map_text, slices
+from parcelflow.llm.learning import fit_logistic, fold, sampled, sigmoid
 from parcelflow.llm.shingles import flat_bytes, word_hashes
 
-#: Labelled texts of each class, and unlabelled ones, that the classifiers learn from.
+#: Labelled texts of each class that the classifiers learn from, and so many unlabelled ones, however many there are.
 PER_CLASS = 1500
 ROUNDS, EXCHANGED = 5, 60
 #: Character classes: marks that have their own, then letters, digits and the rest.
 MARKS = ".,!?#$%&*|-@:'\"/"
 CLASSES = len(MARKS) + 8
+PAGE_COLUMNS = ("source", "lang", "n_chars")
 CLASS = np.full(256, len(MARKS), np.int64)
 CLASS[[ord(c) for c in MARKS]] = np.arange(len(MARKS))
 for _n, _bytes in enumerate((range(97, 123), range(65, 91), range(48, 58), range(128, 256), [32], [9, 10, 13]), len(MARKS) + 1):
     CLASS[list(_bytes)] = _n
-#: Buckets for the names of sources and languages.
-NAMES = 24
+#: Buckets for the names of sources and languages, and for sizes by powers of the square root of 2.
+NAMES, SIZES = 24, 64
+TEXT_FEATURES, PAGE_FEATURES = CLASSES ** 2 + 10, NAMES + SIZES
 
 
 def text_view(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Shares of pairs of neighbouring character classes, and of words that repeat a recent one."""
+    """Shares of pairs of neighbouring character classes and of words that repeat a recent one; words, lines and their lengths."""
     count, size = len(offsets) - 1, np.diff(offsets)
     kinds = CLASS[data]
     text = np.repeat(np.arange(count), size)
@@ -46,29 +49,29 @@ def text_view(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, first: n
     for back in (1, 2):
         same = (words[back:] == words[:-back]) & (owner[back:] == owner[:-back])
         repeats.append(np.bincount(owner[back:][same], minlength=count) / np.maximum(np.diff(first), 1))
-    return np.column_stack([np.sqrt(shares) * 4, np.sqrt(repeats).T * 4])
-
-
-def page_view(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, first: np.ndarray,
-              sources: list[str | None], languages: list[str | None]) -> np.ndarray:
-    """Size, layout and the names of source and language."""
-    size, count = np.diff(offsets), np.diff(first)
+    words_in = np.diff(first)
     ends = np.concatenate([[0], np.cumsum(data == 10)])
     lines = ends[offsets[1:]] - ends[offsets[:-1]] + 1
     distinct = np.array([len(np.unique(words[a:b])) for a, b in zip(first, first[1:])])
-    names = np.zeros((len(size), NAMES))
-    for row, *both in zip(names, sources, languages):
-        for name in both:
+    per_word = size / np.maximum(words_in, 1)
+    return np.column_stack([np.sqrt(shares) * 4, np.sqrt(repeats).T * 4, np.log1p(size), np.log1p(words_in), np.log1p(lines),
+                            np.log1p(words_in / lines), per_word, per_word ** 2 / 10, np.log1p(distinct),
+                            np.log1p(distinct) - np.log1p(words_in)])
+
+
+def page_view(batch: pa.RecordBatch) -> np.ndarray:
+    """The stated size and the names of source and language; what is missing has a place of its own."""
+    known = np.zeros((batch.num_rows, PAGE_FEATURES))
+    for row, source, language, size in zip(known, *(batch[c].to_pylist() for c in PAGE_COLUMNS)):
+        for name in (source, language):
             row[zlib.crc32((name or "").encode()) % NAMES] = 1
-    per_word = size / np.maximum(count, 1)
-    return np.column_stack([np.log1p(size), np.log1p(count), np.log1p(lines), np.log1p(count / lines), per_word, per_word ** 2 / 10,
-                            np.log1p(distinct), np.log1p(distinct) - np.log1p(count), names])
+        row[NAMES + (0 if size is None else min(1 + int(2 * math.log2(max(size, 0) + 1)), SIZES - 1))] = 1
+    return known
 
 
-def views(texts: pa.Array, sources: list[str | None], languages: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    flat = flat_bytes(texts)
-    flat += word_hashes(*flat)
-    return text_view(*flat), page_view(*flat, sources, languages)
+def views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    flat = flat_bytes(batch["text"].cast(pa.binary()))
+    return text_view(*flat, *word_hashes(*flat)), page_view(batch)
 
 
 @dataclass(frozen=True)
@@ -79,9 +82,9 @@ class Classifier:
     page: np.ndarray
     both: np.ndarray
 
-    def score(self, texts: pa.Array, sources: list[str | None], languages: list[str | None]) -> tuple[np.ndarray, ...]:
+    def score(self, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         """The probability of good quality by text, by page and by both."""
-        odds = np.column_stack([np.clip(x @ w[:-1] + w[-1], -8, 8) for x, w in zip(views(texts, sources, languages), (self.text, self.page))])
+        odds = np.column_stack([np.clip(x @ w[:-1] + w[-1], -8, 8) for x, w in zip(views(batch), (self.text, self.page))])
         return sigmoid(odds[:, 0]), sigmoid(odds[:, 1]), sigmoid(odds @ self.both[:-1] + self.both[-1])
 
 
@@ -111,23 +114,28 @@ def train(x: tuple[np.ndarray, np.ndarray], label: np.ndarray) -> Classifier:
 
 
 def learn(docs: DataFrame, labels: DataFrame, held_out: int | None) -> Classifier:
-    """Train on a bounded sample of labelled and unlabelled documents outside the held-out fold."""
+    """Train on a bounded sample of labelled and unlabelled documents outside the held-out fold.
+
+    What the two views see is computed where the texts are; the driver gets a few kilobytes of each document.
+    """
     marked = docs.select("doc_id").join(labels.select("doc_id", "quality"), "doc_id", "left").select(
         "doc_id", F.coalesce(F.col("quality").cast("int"), F.lit(2)).alias("quality")).where("quality in (0, 1, 2)")
     if held_out is not None:
         marked = marked.where(fold(5) != held_out)
-    rows = sample_rows(docs, marked, "quality", PER_CLASS, "source", "lang")
-    if not rows:
-        return train((np.zeros((0, CLASSES ** 2 + 2)), np.zeros((0, NAMES + 8))), np.zeros(0, int))
-    seen = []
-    for start in range(0, len(rows), 250):
-        part = rows[start:start + 250]
-        seen.append(views(pa.array([bytes(r.text) for r in part], pa.binary()), [r.source for r in part], [r.lang for r in part]))
-    return train(tuple(np.concatenate(x) for x in zip(*seen)), np.array([r.label for r in rows]))
+
+    def see(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text, page = (pa.array([row.tobytes() for row in view], pa.binary()) for view in views(batch))
+        return pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "text": text, "page": page})
+
+    rows = map_text(sampled(docs, marked, "quality", PER_CLASS, *PAGE_COLUMNS), see, "doc_id long, label int, text binary, page binary")
+    rows = sorted(rows.collect(), key=lambda r: r.doc_id)
+    text, page = (np.frombuffer(b"".join(r[view] for r in rows)).reshape(-1, size)
+                  for view, size in (("text", TEXT_FEATURES), ("page", PAGE_FEATURES)))
+    return train((text, page), np.array([r.label for r in rows], int))
 
 
 def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, held_out: int = 0) -> DataFrame:
-    """Score every ``doc_id, text, source, lang``, learning from ``labels`` (``doc_id, quality``).
+    """Score every ``doc_id, text, source, lang, n_chars``, learning from ``labels`` (``doc_id, quality``).
 
     Returns one row per input row: ``doc_id, held_out, text_score, page_score,
     score, predicted``; higher is better.  Documents of fold ``held_out`` of five
@@ -139,11 +147,11 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, held_
     def run(batches):
         for batch in batches:
             for part in slices(batch):
-                text, page, both = model.value.score(part["text"], part["source"].to_pylist(), part["lang"].to_pylist())
+                text, page, both = model.value.score(part)
                 yield pa.record_batch({"doc_id": part["doc_id"], "text_score": text, "page_score": page, "score": both,
                                        "predicted": pa.array((both >= 0.5).astype(np.int32))})
 
-    scored = docs.select("doc_id", F.col("text").cast("binary").alias("text"), "source", "lang").mapInArrow(
+    scored = docs.select("doc_id", F.col("text").cast("binary").alias("text"), *PAGE_COLUMNS).mapInArrow(
         run, "doc_id long, text_score double, page_score double, score double, predicted int")
     return scored.select("doc_id", (fold(5) == held_out).alias("held_out"), "text_score", "page_score", "score", "predicted")
 
@@ -155,7 +163,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFr
     def run(batches):
         for batch in batches:
             for part in slices(batch):
-                *_, score = model.value.score(part["text"].cast(pa.binary()), part["source"].to_pylist(), part["lang"].to_pylist())
+                *_, score = model.value.score(part)
                 yield part.filter(pa.array(score >= 0.5))
 
     return docs.mapInArrow(run, docs.schema)
