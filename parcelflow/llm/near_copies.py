@@ -8,9 +8,11 @@ compared on the full shingle sets.
 Large groups are never expanded into all pairs.  The members of a bucket are first
 estimated against one of them, picked by hash, and each text is compared in full with
 the most similar only; then the most similar pair of any two groups that may still
-belong together.  Texts of a bucket that are in different groups after that are paired
-by their rarest shingles: two texts at the threshold share one of the rarest that each
-has, so a text with many shingles of its own meets few others, however large its bucket.
+belong together.  Texts of a bucket that are in different groups after that are looked up by
+their rarest shingles: two texts at the threshold share one of the rarest that each has.
+Those with such a shingle are compared with the most central text that has it, and then
+with each other only where they differ from it in the same way.  Variants of one text
+that each changed something else never meet, however many there are.
 """
 
 from __future__ import annotations
@@ -36,8 +38,8 @@ PACKED = 252
 LOW_BITS = 2
 #: Standard errors of the estimate by which a pair may fall short and still be compared in full.
 SLACK = 5
-#: One in so many texts is looked at for shingles that are common, which only decides how few pairs are made.
-SAMPLE = 16
+#: A shingle in more texts than this is one that many have, which only decides how few pairs are made.
+MANY = 16
 #: Picked members that a text is estimated against, at most; its rarest shingles find the rest.
 PICKS = 4
 
@@ -129,32 +131,43 @@ def may_link(banding: Banding) -> Column:
     return F.expr(sizes) & (estimate() >= banding.least_estimate)
 
 
-def common_shingles(spark: SparkSession, texts: DataFrame) -> Broadcast:
-    """A map of 2 ** 26 bits with those of shingles that several texts of a sample have."""
+def shared_shingles(spark: SparkSession, texts: DataFrame) -> Broadcast:
+    """Two maps of 2 ** 26 bits: one with those of shingles that several texts have, one of those that many have."""
     def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"shingles": pa.array([x.view(np.int64) for x in shingle_sets(batch["text"])], pa.list_(pa.int64()))})
 
-    sample = map_text(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0), listed, "shingles array<long>")
-    often = sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    several = (map_text(texts, listed, "shingles array<long>").select(F.explode("shingles").alias("shingle"))
+               .groupBy("shingle").count().where("count > 1"))
     place = F.pmod("shingle", F.lit(2**26))
-    rows = often.groupBy(F.floor(place / 32768).cast("int").alias("row")).agg(F.bitmap_construct_agg(place % 32768).alias("bits")).collect()
-    bits = np.zeros((2048, 4096), np.uint8)
+    rows = (several.withColumn("many", F.explode(F.expr(f"if(count > {MANY}, array(0, 1), array(0))")))
+            .groupBy("many", F.floor(place / 32768).cast("int").alias("row")).agg(F.bitmap_construct_agg(place % 32768).alias("bits")).collect())
+    bits = np.zeros((2, 2048, 4096), np.uint8)
     for row in rows:
-        bits[row.row] = np.frombuffer(row.bits, np.uint8)
-    return spark.sparkContext.broadcast(bits.ravel())
+        bits[row.many, row.row] = np.frombuffer(row.bits, np.uint8)
+    return spark.sparkContext.broadcast(bits.reshape(2, -1))
 
 
-def rarest(texts: DataFrame, percent: int, common: Broadcast) -> DataFrame:
-    """``doc_id, shingle``: so many of each text's rarest shingles that texts at ``percent`` similarity share one."""
+def by_rarity(values: np.ndarray, bits: np.ndarray) -> list[np.ndarray]:
+    """The shingles that one text has alone, those that several have, and those that many have."""
+    at = (values & np.uint64(2**26 - 1)).astype(np.int64)
+    several, many = (bits[:, at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+    return [values[~several], values[several & ~many], values[many]]
+
+
+def rarest(texts: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
+    """``doc_id, own, shingle``: so many of each text's rarest shingles that texts at ``percent`` similarity share one.
+
+    The ``own`` shingles that a text has alone count as its rarest and are left out.
+    """
     def first(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bits, lists = common.value, []
+        owns, lists = [], []
         for values in shingle_sets(batch["text"]):
-            place = (values & np.uint64(2**26 - 1)).astype(np.int64)
-            order = np.lexsort((values, bits[place >> 3] >> (place & 7).astype(np.uint8) & 1))
-            lists.append(values[order[:len(values) + percent * -len(values) // 100 + 1]].view(np.int64))
-        return pa.record_batch({"doc_id": batch["doc_id"], "shingles": pa.array(lists, pa.list_(pa.int64()))})
+            own, several, many = by_rarity(values, shared.value)
+            owns.append(len(own))
+            lists.append(np.concatenate([several, many])[:max(len(values) + percent * -len(values) // 100 + 1 - len(own), 0)].view(np.int64))
+        return pa.record_batch({"doc_id": batch["doc_id"], "own": pa.array(owns, pa.int64()), "shingles": pa.array(lists, pa.list_(pa.int64()))})
 
-    return map_text(texts, first, "doc_id long, shingles array<long>").select("doc_id", F.explode("shingles").alias("shingle"))
+    return map_text(texts, first, "doc_id long, own long, shingles array<long>").select("doc_id", "own", F.explode("shingles").alias("shingle"))
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -162,8 +175,8 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked(docs.select("doc_id", F.col("text").cast("binary").alias("text")), ["doc_id"], wanted)
 
 
-def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: int, repeats: bool) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets reach the threshold.
+def with_sets(spark: SparkSession, docs: DataFrame, pairs: DataFrame, repeats: bool) -> DataFrame:
+    """The pairs ``a, b`` with their full shingle sets, ``text`` and ``other``.
 
     ``repeats`` says that rows of ``docs`` may repeat an id with the same text.
     """
@@ -177,18 +190,62 @@ def confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: i
 
     full = map_text(texts, sets, "doc_id long, shingles binary")
     full = materialize(spark, full.dropDuplicates(["doc_id"]) if repeats else full, scratch_path(spark, "shingles"))
+    return (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("text")), "a")
+            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
+            .select("a", "b", "text", "other"))
+
 
+def confirmed(pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full shingle sets reach the threshold."""
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
         keep = []
-        for one, two in zip(batch["text"].to_pylist(), batch["other"].to_pylist()):
-            x, y = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+        for one, two in zip(batch["text"], batch["other"]):
+            x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
             both = len(np.intersect1d(x, y, assume_unique=True))
             keep.append(100 * both >= percent * (len(x) + len(y) - both))
         return batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wide = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("text")), "a")
-            .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b"))
-    return map_text(wide.select("a", "b", "text", "other"), compare, "a long, b long")
+    return map_text(pairs, compare, "a long, b long")
+
+
+def differences(pairs: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
+    """How each text ``a`` differs from the text ``b``: ``a, b, linked, size, own, shingles``.
+
+    A shingle is in the difference if one of the two texts has it; there are ``size``.
+    Two texts that link, but not both with ``b``, have parts of their differences from
+    ``b`` in common: else each would be as far from the other as both ways over ``b``.
+    The order begins with the ``own`` shingles that ``a`` has alone, which are left
+    out; ``shingles`` has the next, as many as can be the first in common with such a text.
+    """
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        linked, sizes, owns, lists = [], [], [], []
+        for one, two in zip(batch["text"], batch["other"]):
+            x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
+            added, missing = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
+            both, size = len(x) - len(added), len(added) + len(missing)
+            link = 100 * both >= percent * (len(x) + len(y) - both)
+            # Texts that link with x differ from it by ``room`` shingles at most, and from y by ``least`` at least.
+            room = (100 - percent) * len(x) / percent
+            least = max(size - room, (100 - percent) * (percent * len(x) / 100 + len(y)) / (100 + percent) if link else 0)
+            common = max(math.ceil((size + least - room) / 2 - 1e-6), 1)
+            own, several, many = by_rarity(added, shared.value)
+            *rare, usual = by_rarity(missing, shared.value)
+            linked.append(link)
+            sizes.append(size)
+            owns.append(len(own))
+            # Few texts lack what many have; what only ``b`` has or lacks sets all of them apart from it and comes last.
+            order = np.concatenate([several, usual, many, *rare])
+            lists.append(order[:max(size - common + 1 - len(own), 0)].view(np.int64))
+        return pa.record_batch({"a": batch["a"], "b": batch["b"], "linked": pa.array(linked, pa.bool_()), "size": pa.array(sizes, pa.int64()),
+                                "own": pa.array(owns, pa.int64()), "shingles": pa.array(lists, pa.list_(pa.int64()))})
+
+    return map_text(pairs, compare, "a long, b long, linked boolean, size long, own long, shingles array<long>")
+
+
+def may_meet(percent: int) -> Column:
+    """Whether sides ``x`` and ``y`` may link if this is the first shingle that their differences from one text share."""
+    return F.expr(f"(100 + {percent}) * (2 * least(x.size - x.place, y.size - y.place) - x.size - y.size)"
+                  f" + (100 - {percent}) * (x.n_shingles + y.n_shingles) >= 0")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -222,9 +279,11 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
     links = spark.createDataFrame([], "a long, b long")
     joined = components(spark, links)
 
-    def link(pairs: DataFrame) -> None:
+    def compare(pairs: DataFrame) -> None:
+        link(materialize(spark, confirmed(with_sets(spark, docs, pairs, repeats), percent), scratch_path(spark, "confirmed")))
+
+    def link(more: DataFrame) -> None:
         nonlocal links, joined
-        more = materialize(spark, confirmed(spark, docs, pairs, percent, repeats), scratch_path(spark, "confirmed"))
         if not more.isEmpty():
             links = links.unionByName(more)
             joined = materialize(spark, components(spark, links), scratch_path(spark, "components"))
@@ -235,23 +294,32 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
 
     nearest = likely.groupBy("a").agg(F.max(F.struct("estimate", "b")).alias("best")).select("a", "best.b")
     nearest = materialize(spark, nearest, scratch_path(spark, "nearest"))
-    link(nearest)
+    compare(nearest)
     across = component(component(likely.join(nearest, ["a", "b"], "left_anti"), "a", "one"), "b", "two").where("one != two")
-    link(across.groupBy(F.least("one", "two"), F.greatest("one", "two")).agg(F.max(F.struct("estimate", "a", "b")).alias("best"))
-         .select("best.a", "best.b"))
+    compare(across.groupBy(F.least("one", "two"), F.greatest("one", "two")).agg(F.max(F.struct("estimate", "a", "b")).alias("best"))
+            .select("best.a", "best.b"))
 
     placed = component(entries, "doc_id", "component")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = placed.join(split.select("key"), "key", "left_semi").select("doc_id", "component").distinct()
     apart = materialize(spark, apart, scratch_path(spark, "apart"))
     texts = texts_of(docs, apart.select("doc_id"))
-    rare = rarest(texts, percent, common_shingles(spark, texts)).join(apart, "doc_id")
+    shared = shared_shingles(spark, texts)
+    rare = rarest(texts, percent, shared).join(apart, "doc_id")
     rare = materialize(spark, rare.distinct() if repeats else rare, scratch_path(spark, "rare"))
-    met = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    meeting = materialize(spark, rare.join(met.select("shingle"), "shingle", "left_semi").join(light, "doc_id"), scratch_path(spark, "meeting"))
-    link(meeting.alias("x").join(meeting.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
-                                 & (F.col("x.component") < F.col("y.component")) & may_link(banding))
-         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    met = (rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("own", "doc_id")).alias("hub"))
+           .where("low < high").select("shingle", F.col("hub.doc_id").alias("b")))
+    beside = rare.join(met, "shingle").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    apart_by = materialize(spark, differences(with_sets(spark, docs, beside, repeats), percent, shared), scratch_path(spark, "differences"))
+    link(apart_by.where("linked").select("a", "b"))
+    entries = (component(apart_by, "a", "component").select("a", "b", "component", "size", "own", F.posexplode("shingles").alias("at", "shingle"))
+               .withColumn("place", F.expr("own + at")))
+    met = entries.groupBy("b", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    meeting = entries.join(met.select("b", "shingle"), ["b", "shingle"], "left_semi").join(light, F.col("a") == F.col("doc_id"))
+    meeting = materialize(spark, meeting.drop("a", "own", "at"), scratch_path(spark, "meeting"))
+    compare(meeting.alias("x").join(meeting.alias("y"), F.expr("x.b = y.b and x.shingle = y.shingle and x.component < y.component")
+                                    & may_meet(percent) & may_link(banding))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
 
     found = same.join(joined, same.one == joined.id, "left").select("digest", F.coalesce("component", "one").alias("group"))
     return (signed.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from parcelflow.llm import near_copies as near_copies_module
 from parcelflow.llm.components import components
 from parcelflow.llm.exact_copies import exact_copies
 from parcelflow.llm.near_copies import near_copies
+from parcelflow.sinks.tables import materialize
 
 SCHEMA = "doc_id long, text string, digest string, component long"
 
@@ -52,10 +54,8 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_copies_match_all_pairs(spark, percent):
-    rows = rows_made_for_the_test()
-    found = {r.doc_id: r for r in near_copies(spark, spark.createDataFrame(rows, SCHEMA).repartition(5), percent).collect()}
+def groups_by_all_pairs(rows, percent):
+    """``doc_id: (n_shingles, component_id, kept)`` by comparing every two texts."""
     sets = {i: shingles(text) for i, text, *_ in rows}
     group = {i: i for i in sets}
 
@@ -69,8 +69,38 @@ def test_near_copies_match_all_pairs(spark, percent):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((root(i), root(j)))
                 group[high] = low
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {
-        i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
+    return {i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_match_all_pairs(spark, percent):
+    rows = rows_made_for_the_test()
+    found = {r.doc_id: r for r in near_copies(spark, spark.createDataFrame(rows, SCHEMA).repartition(5), percent).collect()}
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == groups_by_all_pairs(rows, percent)
+
+
+def test_variants_of_one_text_are_not_paired_with_each_other(spark, monkeypatch):
+    """Invented variants, most of them just too far from each other to link."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(300):
+        variant = list(base)
+        for _ in range(rng.randint(1, 3)):
+            variant[rng.randrange(len(variant))] = f"v{rng.randrange(300)}"
+        rows.append((i, " ".join(variant), "", 0))
+    compared = []
+
+    def counted(spark, df, path):
+        table = materialize(spark, df, path)
+        if "/pairs-" in path:
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_copies_module, "materialize", counted)
+    found = near_copies(spark, spark.createDataFrame(rows, SCHEMA).repartition(5), 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == groups_by_all_pairs(rows, 85)
+    assert 0 < sum(compared) < 15 * len(rows), compared
 
 
 def test_components_of_chains_and_stars(spark):
