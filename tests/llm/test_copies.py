@@ -1,13 +1,17 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from parcelflow.llm import near_copies as near_copies_module
+from parcelflow.llm.batches import slices
 from parcelflow.llm.components import components
 from parcelflow.llm.exact_copies import exact_copies
 from parcelflow.llm.near_copies import near_copies
+from parcelflow.llm.shingles import shingle_sets
 from parcelflow.sinks.tables import materialize
 
 SCHEMA = "doc_id long, text string, digest string, component long"
@@ -103,6 +107,16 @@ def test_variants_of_one_text_are_not_paired_with_each_other(spark, monkeypatch)
     assert 0 < sum(compared) < 15 * len(rows), compared
 
 
+def test_hashing_long_batches_takes_little_memory():
+    batch = pa.record_batch({"text": pa.array([b"some words " * 400] * 2000, pa.binary())})
+    tracemalloc.start()
+    for part in slices(batch):
+        shingle_sets(part["text"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 260)]
