@@ -276,7 +276,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, percent: int = 80) -> Data
     likely = (tried.join(light.alias("x"), F.col("a") == F.col("x.doc_id")).join(light.alias("y"), F.col("b") == F.col("y.doc_id"))
               .where(may_link(banding)).select("a", "b", estimate().alias("estimate")))
     likely = materialize(spark, likely, scratch_path(spark, "likely"))
-    links = spark.createDataFrame([], "a long, b long")
+    # Local rows, even none, would start a second set of Python processes on every executor.
+    links = spark.range(0).selectExpr("id as a", "id as b")
     joined = components(spark, links)
 
     def compare(pairs: DataFrame) -> None:

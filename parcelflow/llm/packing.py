@@ -6,7 +6,6 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ CAPACITY = 2048
 LINEAR, QUADRATIC = 1.0, 1 / CAPACITY
 #: Tokens packed together inside a task.
 GROUP_TOKENS = 4 << 20
-#: Encoded chunks that a task process remembers.
+#: Encoded chunks that a task remembers.
 REMEMBERED = 400_000
 SEPARATOR = 1
 
@@ -63,11 +62,6 @@ class Encoder:
         return np.array(self.special["tokenizer"].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-@lru_cache(maxsize=1)
-def task_encoder(rank_name: str, tokenizer_name: str) -> Encoder:
-    return Encoder(shipped(rank_name), shipped(tokenizer_name))
-
-
 def cost(tokens: int) -> float:
     return LINEAR * tokens + QUADRATIC * tokens * tokens
 
@@ -132,7 +126,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str,
         return pa.record_batch(columns, fields), first + max(p[3] for p in pieces) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = task_encoder(*names)
+        # It ends with the task: processes live on, and later steps need the memory of what it remembers.
+        encoder = Encoder(*map(shipped, names))
         close = np.array([SEPARATOR], "<u4").tobytes()
         ids, tokens, held, first = [], [], 0, TaskContext.get().partitionId() << 36
         for batch in batches:

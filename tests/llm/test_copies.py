@@ -12,6 +12,7 @@ from parcelflow.llm.components import components
 from parcelflow.llm.exact_copies import exact_copies
 from parcelflow.llm.near_copies import near_copies
 from parcelflow.llm.shingles import shingle_sets
+from parcelflow.session import scratch_path
 from parcelflow.sinks.tables import materialize
 
 SCHEMA = "doc_id long, text string, digest string, component long"
@@ -117,6 +118,14 @@ def test_hashing_long_batches_takes_little_memory():
     assert peak < 64 << 20
 
 
+def test_near_copies_send_no_local_rows(spark, monkeypatch):
+    """Spark reads local rows in Python processes of their own, which then stay on every executor."""
+    rows = [(1, "a b c d e f g"), (2, "A b c d e f g"), (3, "other words")]
+    docs = materialize(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch_path(spark, "docs"))
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    assert {(r.doc_id, r.component_id) for r in near_copies(spark, docs).collect()} == {(1, 1), (2, 1), (3, 3)}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(200, 260)]

@@ -1,13 +1,16 @@
+import gc
 import os
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from parcelflow.llm import packing
 from parcelflow.llm.byte_bpe import Encoder, Utf8Stream, decode, encode_documents
 from parcelflow.llm.packing import assign, pack_documents
 from parcelflow.llm.vocabulary import SPLIT
@@ -86,3 +89,15 @@ def test_sequences_have_similar_attention_cost():
 
 def test_no_documents_no_pieces(spark):
     assert pack_documents(spark, spark.createDataFrame([], "doc_id long, text string"), FOLDER).count() == 0
+
+
+def test_packing_leaves_no_encoder_in_the_processes(spark):
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('some words ', id) as text").repartition(16)
+    assert pack_documents(spark, docs, FOLDER).count() >= 200
+
+    def count(batches):
+        for _ in batches:
+            yield pa.record_batch({"encoders": [sum(isinstance(x, packing.Encoder) for x in gc.get_objects())]})
+
+    left = spark.range(0, 64, 1, 64).mapInArrow(count, "encoders long").collect()
+    assert len(left) == 64 and not any(r.encoders for r in left)
