@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ CAPACITY = 2048
 LINEAR, QUADRATIC = 1.0, 1 / CAPACITY
 #: Tokens packed together inside a task.
 GROUP_TOKENS = 4 << 20
+#: Pieces that a task hands over at once.
+PIECES = 512
 #: Encoded chunks that a task remembers.
 REMEMBERED = 400_000
 SEPARATOR = 1
@@ -111,36 +113,38 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str,
     """
     names = [ship(spark, os.path.join(tokenizer_dir, f"byte_bpe_50k.{kind}")) for kind in ("tiktoken", "json")]
 
-    def pack(ids: list[int | None], tokens: list[bytes], first: int) -> tuple[pa.RecordBatch, int]:
+    def pack(ids: list[int | None], tokens: list[bytes], first: int) -> Generator[pa.RecordBatch, None, int]:
+        """Give the pieces, some at a time, and return the number of the next sequence."""
         lengths = [len(x) // 4 for x in tokens]
-        pieces = assign(lengths, capacity)
-        bits = [tokens[d][4 * s: 4 * (s + n)] for d, s, n, _, _ in pieces]
-        columns = [
-            pa.array([ids[p[0]] for p in pieces], pa.int64()), *(pa.array([p[k] for p in pieces], pa.int64()) for k in (1, 2)),
-            pa.array(map(zlib.crc32, bits), pa.int64()), pa.array([lengths[p[0]] for p in pieces], pa.int64()),
-            pa.array([first + p[3] for p in pieces], pa.int64()), pa.array([p[4] for p in pieces], pa.int64())]
-        if with_ids:
-            ends = np.cumsum([0, *(p[2] for p in pieces)], dtype=np.int32)
-            columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(bits), "<i4"))))
+        placed = assign(lengths, capacity)
         fields = [f.split()[0] for f in PIECE.split(", ")] + ["ids"] * with_ids
-        return pa.record_batch(columns, fields), first + max(p[3] for p in pieces) + 1
+        for start in range(0, len(placed), PIECES):
+            pieces = placed[start:start + PIECES]
+            bits = [tokens[d][4 * s: 4 * (s + n)] for d, s, n, _, _ in pieces]
+            columns = [
+                pa.array([ids[p[0]] for p in pieces], pa.int64()), *(pa.array([p[k] for p in pieces], pa.int64()) for k in (1, 2)),
+                pa.array(map(zlib.crc32, bits), pa.int64()), pa.array([lengths[p[0]] for p in pieces], pa.int64()),
+                pa.array([first + p[3] for p in pieces], pa.int64()), pa.array([p[4] for p in pieces], pa.int64())]
+            if with_ids:
+                ends = np.cumsum([0, *(p[2] for p in pieces)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(bits), "<i4"))))
+            yield pa.record_batch(columns, fields)
+        return first + max(p[3] for p in placed) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # It ends with the task: processes live on, and later steps need the memory of what it remembers.
         encoder = Encoder(*map(shipped, names))
         close = np.array([SEPARATOR], "<u4").tobytes()
         ids, tokens, held, first = [], [], 0, TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for part in slices(batch):
-                ids += part["doc_id"].to_pylist()
-                new = [encoder.encode(text) + close for text in texts(part)]
-                tokens += new
-                held += sum(map(len, new)) // 4
-                if held >= GROUP_TOKENS:
-                    out, first = pack(ids, tokens, first)
-                    yield out
-                    ids, tokens, held = [], [], 0
+        for some, written in ((part["doc_id"].to_pylist(), texts(part)) for batch in batches for part in slices(batch)):
+            ids += some
+            new = [encoder.encode(text) + close for text in written]
+            tokens += new
+            held += sum(map(len, new)) // 4
+            if held >= GROUP_TOKENS:
+                first = yield from pack(ids, tokens, first)
+                ids, tokens, held = [], [], 0
         if tokens:
-            yield pack(ids, tokens, first)[0]
+            yield from pack(ids, tokens, first)
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECE + ", ids array<int>" * with_ids)

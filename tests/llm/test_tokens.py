@@ -92,8 +92,8 @@ def test_no_documents_no_pieces(spark):
 
 
 def test_packing_leaves_no_encoder_in_the_processes(spark):
-    docs = spark.range(200).selectExpr("id as doc_id", "concat('some words ', id) as text").repartition(16)
-    assert pack_documents(spark, docs, FOLDER).count() >= 200
+    docs = spark.range(16 * packing.PIECES * 2).selectExpr("id as doc_id", "concat('some words ', id) as text").repartition(16)
+    assert {r.doc_id for r in pack_documents(spark, docs, FOLDER).collect()} == set(range(16 * packing.PIECES * 2))
 
     def count(batches):
         for _ in batches:
